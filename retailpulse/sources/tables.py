@@ -59,10 +59,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 class VersionedTable:
     """A table stored as a series of immutable Parquet versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, seed: DataFrame | None = None):
+        """``seed`` is what the table holds before its first committed version (default: no rows)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.seed = seed
 
     def _committed(self) -> list[tuple[int, str]]:
         fs, jpath = _fs(self.spark, self.root)
@@ -98,12 +100,14 @@ class VersionedTable:
         """The newest committed version (or ``version``); an empty typed frame when there is none."""
         version = version or self.current()
         if version is None:
+            if self.seed is not None:
+                return self.seed.select([self.seed[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._path(*version))
 
     def ensure(self) -> None:
         """Create the table, empty and with its fixed schema, when it has no version yet."""
-        if not self.exists():
+        if not self.exists() and self.seed is None:
             self.write(self.spark.createDataFrame([], self.schema))
 
     def write(self, df: DataFrame, tag: str = "") -> tuple[int, str]:

@@ -100,11 +100,15 @@ class VersionedTable:
         """The newest committed version (or ``version``); an empty typed frame when there is none."""
         version = version or self.current()
         if version is None:
-            if self.seed is not None:
-                return self.seed.select([self.seed[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-            return self.spark.createDataFrame([], self.schema)
+            return self.initial()
         return self.spark.read.schema(self.schema).parquet(self._path(*version))
 
+    def initial(self) -> DataFrame:
+        """What the table holds before its first version: the seed, else no rows."""
+        if self.seed is not None:
+            return self.seed.select([self.seed[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        return self.spark.createDataFrame([], self.schema)
+
     def ensure(self) -> None:
         """Create the table, empty and with its fixed schema, when it has no version yet."""
         if not self.exists() and self.seed is None:

@@ -127,6 +127,25 @@ class VersionedTable:
         return number, tag
 
 
+def materialize(df: DataFrame, path: str | None = None, partition_by=None) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With ``path``, ``df`` is written there as Parquet (or, when a completed write is already
+    there from an earlier attempt of the same job, that one is reused) and read back.  Without
+    it, ``df`` is checkpointed into the session's checkpoint folder.
+    """
+    spark = df.sparkSession
+    workspace_root(spark)
+    if path is None:
+        return df.checkpoint(eager=True)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by=None) -> None:
     """Bulk write to a plain Parquet folder: ``append``, ``replace`` or ``fail`` if it exists."""
     modes = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}

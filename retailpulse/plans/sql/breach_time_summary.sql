@@ -1,0 +1,4 @@
+-- Per category and status: fact rows, mean and maximum hours past the promise.
+WITH f AS ({order_status_fact})
+SELECT category, network_order_status, count(*) AS rows, avg("Breach (hrs)") AS avg_breach_hrs, max("Breach (hrs)") AS max_breach_hrs
+FROM f GROUP BY category, network_order_status

@@ -1,0 +1,5 @@
+-- Per category: confirmed, delivered, delivered-by-promise and on-time orders of the status fact.
+WITH f AS ({order_status_fact})
+SELECT category, sum("Confirmed") AS confirmed, sum("Delivered") AS delivered, sum("DBO") AS dbo,
+  sum("On time deliveries") AS on_time_deliveries
+FROM f GROUP BY category

@@ -1,0 +1,8 @@
+-- Per order date and category: summed counters, distinct buyer apps and average turnaround.
+WITH f AS ({order_status_fact})
+SELECT date, category, sum("Confirmed") AS confirmed, sum("Delivered") AS delivered, sum("Cancelled") AS cancelled,
+  sum("In Process") AS in_process, sum("DBO") AS dbo, sum("Delivered beyond TAT") AS delivered_beyond_tat,
+  sum("Cancellation code cal") AS cancellation_codes, sum("On time deliveries") AS on_time_deliveries,
+  count(DISTINCT buyer_np) AS distinct_buyers, avg("Average TAT (in mins)") AS avg_tat_mins,
+  avg("Avg Delivery (mins)") AS avg_delivery_mins
+FROM f GROUP BY date, category

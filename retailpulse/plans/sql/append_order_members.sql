@@ -1,0 +1,17 @@
+-- Member values of the busiest day's order rows that the stored order table does not hold yet.
+WITH st AS ({order_level_day}),
+members AS (
+  SELECT 'seller_np' AS dimension, seller_np AS value FROM order_history
+  UNION SELECT 'buyer_np', buyer_np FROM order_history
+  UNION SELECT 'category', category FROM order_history
+  UNION SELECT 'provider_k', lower(seller_np || '_' || provider_id) FROM order_history
+),
+staged AS (
+  SELECT 'seller_np' AS dimension, seller_np AS value FROM st
+  UNION SELECT 'buyer_np', buyer_np FROM st
+  UNION SELECT 'category', category FROM st
+  UNION SELECT 'provider_k', lower(seller_np || '_' || provider_id) FROM st
+)
+SELECT dimension, value FROM staged WHERE value IS NOT NULL
+EXCEPT
+SELECT dimension, value FROM members WHERE value IS NOT NULL

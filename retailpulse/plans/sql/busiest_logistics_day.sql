@@ -1,0 +1,4 @@
+-- The logistics feed's load day with the most rows (earliest on ties).
+SELECT try_cast(left(row_updated_at, 10) AS DATE) AS load_day FROM logistics_feed
+WHERE regexp_full_match(left(row_updated_at, 10), '\d{4}-\d{2}-\d{2}') AND try_cast(left(row_updated_at, 10) AS DATE) IS NOT NULL
+GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1

@@ -1,0 +1,5 @@
+-- The order feed's load day with the most rows (earliest on ties).
+SELECT CAST(try_strptime(row_updated_at, '%Y-%m-%dT%H:%M:%S') AS DATE) AS load_day FROM order_feed
+WHERE regexp_full_match(row_updated_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+  AND try_strptime(row_updated_at, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1

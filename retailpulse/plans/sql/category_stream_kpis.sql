@@ -1,0 +1,6 @@
+-- Per-category KPIs of the recent status fact over the table the streamed order load ends with.
+WITH o AS (SELECT * FROM {order_load_stream} s WHERE date >= DATE '2025-08-01')
+SELECT category, sum(no_key) AS confirmed, sum(CASE WHEN network_order_status = 'Delivered' THEN no_key ELSE 0 END) AS delivered,
+  sum(CASE WHEN network_order_status = 'Delivered' AND updated_at IS NOT NULL AND updated_at <= promised_time THEN no_key ELSE 0 END) AS dbo,
+  sum(coalesce(on_time_del, 0)) AS on_time_deliveries
+FROM o GROUP BY category

@@ -1,0 +1,9 @@
+-- The stored shipment table after loading the busiest logistics day: stored rows sharing a full
+-- key with the day's rollup are replaced by it.
+WITH s AS ({logistics_level_day})
+SELECT bap_id, bpp_id, order_id, transaction_id, fulfillment_status, cod_order, date, order_created_at, cancellation_code, latest_order_status, retail_order_id, pick_up_pincode, delivery_pincode, retail_category, shipment_type, motorable_distance, provider_name, pickup_tat, rts_tat, f_ready_to_ship_at_date, f_at_pickup_from_date, f_agent_assigned_at_date, delivered_date, cancelled_date, picked_date, drop_row, row_updated, promised_time_to_deliver, fulfillment_type FROM shipment_master t
+WHERE NOT (t.bpp_id IS NOT NULL AND t.order_id IS NOT NULL AND t.transaction_id IS NOT NULL AND t.order_created_at IS NOT NULL
+           AND EXISTS (SELECT 1 FROM s WHERE s.bpp_id = t.bpp_id AND s.order_id = t.order_id
+                       AND s.transaction_id = t.transaction_id AND s.order_created_at = t.order_created_at))
+UNION ALL
+SELECT bap_id, bpp_id, order_id, transaction_id, fulfillment_status, cod_order, date, order_created_at, cancellation_code, latest_order_status, retail_order_id, pick_up_pincode, delivery_pincode, retail_category, shipment_type, motorable_distance, provider_name, pickup_tat, rts_tat, f_ready_to_ship_at_date, f_at_pickup_from_date, f_agent_assigned_at_date, delivered_date, cancelled_date, picked_date, drop_row, row_updated, promised_time_to_deliver, fulfillment_type FROM s

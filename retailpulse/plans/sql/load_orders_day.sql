@@ -1,0 +1,17 @@
+-- The stored order table after loading the busiest day, run on the day after it; a day whose
+-- stage repeats an upsert key is refused and the table stays as it was.
+WITH s AS ({order_stage}),
+run AS (SELECT {busiest_order_day} + 1 AS run_date),
+dup AS (SELECT upsert_key FROM s WHERE upsert_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+t AS (SELECT *, lower(seller_np || network_order_id || provider_id || network_transaction_id) AS k FROM order_history),
+merged AS (
+  SELECT s.buyer_np, s.seller_np, t.network_order_id, s.provider_id, s.seller_name, s.seller_pincode, s.delivery_pincode, s.cancellation_code, s.created_at, s.date, s.domain, s.on_time_del, s.shipped_at, s.ready_to_ship, s.promised_time, s.tat_dif, s.tat_diff_days, s.day_diff, s.min_diff, s.tat_time, s.no_key, s.network_order_status, s.updated_at, s.category, s.consolidated_category, s.network_transaction_id, t.modified_date FROM t JOIN s ON t.k = s.upsert_key
+  UNION ALL
+  SELECT t.buyer_np, t.seller_np, t.network_order_id, t.provider_id, t.seller_name, t.seller_pincode, t.delivery_pincode, t.cancellation_code, t.created_at, t.date, t.domain, t.on_time_del, t.shipped_at, t.ready_to_ship, t.promised_time, t.tat_dif, t.tat_diff_days, t.day_diff, t.min_diff, t.tat_time, t.no_key, t.network_order_status, t.updated_at, t.category, t.consolidated_category, t.network_transaction_id, t.modified_date FROM t WHERE k IS NULL OR k NOT IN (SELECT upsert_key FROM s WHERE upsert_key IS NOT NULL)
+  UNION ALL
+  SELECT buyer_np, seller_np, network_order_id, provider_id, seller_name, seller_pincode, delivery_pincode, cancellation_code, created_at, date, domain, on_time_del, shipped_at, ready_to_ship, promised_time, tat_dif, tat_diff_days, day_diff, min_diff, tat_time, no_key, network_order_status, updated_at, category, consolidated_category, network_transaction_id, run.run_date FROM s, run
+  WHERE upsert_key IS NULL OR upsert_key NOT IN (SELECT k FROM t WHERE k IS NOT NULL)
+)
+SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM dup)
+UNION ALL
+SELECT buyer_np, seller_np, network_order_id, provider_id, seller_name, seller_pincode, delivery_pincode, cancellation_code, created_at, date, domain, on_time_del, shipped_at, ready_to_ship, promised_time, tat_dif, tat_diff_days, day_diff, min_diff, tat_time, no_key, network_order_status, updated_at, category, consolidated_category, network_transaction_id, modified_date FROM order_history WHERE EXISTS (SELECT 1 FROM dup)

@@ -1,68 +1,3 @@
--- Shipment rollup of the logistics feed's busiest load day, in DuckDB SQL.
--- Independent statement of the logistics pipeline, used to test the Spark plan.
-WITH feed AS (
-  SELECT *, CASE WHEN regexp_full_match(left(row_updated_at, 10), '\d{4}-\d{2}-\d{2}')
-                 THEN try_cast(left(row_updated_at, 10) AS DATE) END AS load_day
-  FROM logistics_feed
-),
-the_day AS (
-  SELECT load_day FROM feed WHERE load_day IS NOT NULL
-  GROUP BY load_day ORDER BY count(*) DESC, load_day LIMIT 1
-),
-m AS (
-  SELECT bap_id, bpp_id, order_id, transaction_id, fulfillment_status, fulfillment_type,
-    CASE WHEN latest_order_status = 'Cancelled' THEN
-      coalesce(nullif(regexp_extract(CASE WHEN length(cancellation_code) >= 3 THEN right(cancellation_code, 3) END, '[0-9]+'), ''), '052')
-    END AS cancellation_code,
-    latest_order_status, network_retail_order_id AS retail_order_id,
-    CASE WHEN pick_up_pincode IS NULL OR pick_up_pincode = '' OR pick_up_pincode = 'null'
-           OR pick_up_pincode LIKE '%*%' OR pick_up_pincode LIKE '%XXX%' THEN 'Undefined' ELSE pick_up_pincode END AS pick_up_pincode,
-    CASE WHEN delivery_pincode IS NULL OR delivery_pincode = '' OR delivery_pincode = 'null'
-           OR delivery_pincode LIKE '%*%' OR upper(delivery_pincode) LIKE '%XXX%' THEN 'Undefined' ELSE delivery_pincode END AS delivery_pincode,
-    network_retail_order_category AS retail_category, shipment_type, motorable_distance, cod_order, provider_name,
-    CASE WHEN upper(on_confirm_sync_response) = 'NACK' OR on_confirm_error_code IS NOT NULL THEN 1 ELSE 0 END AS drop_row,
-    CAST(try_strptime(order_created_at, '%Y-%m-%dT%H:%M:%S') AS DATE) AS date,
-    try_strptime(order_created_at, '%Y-%m-%dT%H:%M:%S') AS order_created_at,
-    try_strptime(o_completed_on_date, '%Y-%m-%dT%H:%M:%S') AS o_completed_on_date,
-    try_strptime(o_cancelled_at_date, '%Y-%m-%dT%H:%M:%S') AS o_cancelled_at_date,
-    try_strptime(promised_time_to_deliver, '%Y-%m-%dT%H:%M:%S') AS promised_time_to_deliver,
-    try_strptime(f_order_delivered_at_date, '%Y-%m-%dT%H:%M:%S') AS f_order_delivered_at_date,
-    try_strptime(f_order_picked_up_date, '%Y-%m-%dT%H:%M:%S') AS f_order_picked_up_date,
-    try_strptime(f_out_for_delivery_since_date, '%Y-%m-%dT%H:%M:%S') AS f_out_for_delivery_since_date,
-    try_strptime(f_ready_to_ship_at_date, '%Y-%m-%dT%H:%M:%S') AS f_ready_to_ship_at_date,
-    try_strptime(f_cancelled_at_date, '%Y-%m-%dT%H:%M:%S') AS f_cancelled_at_date,
-    try_strptime(f_agent_assigned_at_date, '%Y-%m-%dT%H:%M:%S') AS f_agent_assigned_at_date,
-    try_strptime(pickup_tat, '%Y-%m-%dT%H:%M:%S') AS pickup_tat,
-    try_strptime(rts_tat, '%Y-%m-%dT%H:%M:%S') AS rts_tat,
-    try_strptime(f_order_picked_up_date_from_fulfillment, '%Y-%m-%dT%H:%M:%S') AS f_order_picked_up_date_from_fulfillment,
-    try_strptime(f_at_pickup_from_date, '%Y-%m-%dT%H:%M:%S') AS f_at_pickup_from_date,
-    try_strptime(f_at_delivery_from_date, '%Y-%m-%dT%H:%M:%S') AS f_at_delivery_from_date,
-    f.load_day AS row_updated
-  FROM feed f JOIN the_day d ON f.load_day = d.load_day
-),
-g AS (
-  SELECT bap_id, bpp_id, order_id, transaction_id, fulfillment_status, cod_order, date, order_created_at,
-    cancellation_code, latest_order_status, retail_order_id, pick_up_pincode, delivery_pincode, retail_category,
-    max(shipment_type) AS shipment_type, max(motorable_distance) AS motorable_distance,
-    max(provider_name) AS provider_name, max(pickup_tat) AS pickup_tat, max(rts_tat) AS rts_tat,
-    max(f_ready_to_ship_at_date) AS f_ready_to_ship_at_date, max(f_at_pickup_from_date) AS f_at_pickup_from_date,
-    max(f_agent_assigned_at_date) AS f_agent_assigned_at_date,
-    max(coalesce(f_at_delivery_from_date, o_completed_on_date, f_order_delivered_at_date)) AS delivered_date,
-    max(coalesce(f_cancelled_at_date, o_cancelled_at_date)) AS cancelled_date,
-    max(coalesce(f_order_picked_up_date_from_fulfillment, f_order_picked_up_date, f_out_for_delivery_since_date)) AS picked_date,
-    max(drop_row) AS drop_row, max(row_updated) AS row_updated,
-    max(promised_time_to_deliver) AS promised_time_to_deliver, max(fulfillment_type) AS fulfillment_type
-  FROM m
-  GROUP BY bap_id, bpp_id, order_id, transaction_id, fulfillment_status, cod_order, date, order_created_at,
-    cancellation_code, latest_order_status, retail_order_id, pick_up_pincode, delivery_pincode, retail_category
-)
-SELECT nullif(bap_id, '') AS bap_id, nullif(bpp_id, '') AS bpp_id, nullif(order_id, '') AS order_id,
-  nullif(transaction_id, '') AS transaction_id, nullif(fulfillment_status, '') AS fulfillment_status,
-  nullif(cod_order, '') AS cod_order, date, order_created_at, nullif(cancellation_code, '') AS cancellation_code,
-  nullif(latest_order_status, '') AS latest_order_status, nullif(retail_order_id, '') AS retail_order_id,
-  nullif(pick_up_pincode, '') AS pick_up_pincode, nullif(delivery_pincode, '') AS delivery_pincode,
-  nullif(retail_category, '') AS retail_category, nullif(shipment_type, '') AS shipment_type, motorable_distance,
-  nullif(provider_name, '') AS provider_name, pickup_tat, rts_tat, f_ready_to_ship_at_date, f_at_pickup_from_date,
-  f_agent_assigned_at_date, delivered_date, cancelled_date, picked_date, CAST(drop_row AS INTEGER) AS drop_row,
-  row_updated, promised_time_to_deliver, nullif(fulfillment_type, '') AS fulfillment_type
-FROM g
+-- Shipment rollup of the logistics feed's busiest load day.
+SELECT bap_id, bpp_id, order_id, transaction_id, fulfillment_status, cod_order, date, order_created_at, cancellation_code, latest_order_status, retail_order_id, pick_up_pincode, delivery_pincode, retail_category, shipment_type, motorable_distance, provider_name, pickup_tat, rts_tat, f_ready_to_ship_at_date, f_at_pickup_from_date, f_agent_assigned_at_date, delivered_date, cancelled_date, picked_date, drop_row, row_updated, promised_time_to_deliver, fulfillment_type
+FROM {logistics_level_days} s WHERE load_day = {busiest_logistics_day}

@@ -1,0 +1,2 @@
+-- A streamed load of the whole logistics feed ends with the same table as its backfill.
+SELECT * FROM {logistics_backfill} b

@@ -1,0 +1,5 @@
+-- Per load day: order rows, rows with a NULL upsert key and rows with a NULL provider id.
+SELECT load_day, count(*) AS stage_rows,
+  count(*) FILTER (WHERE seller_np IS NULL OR network_order_id IS NULL OR provider_id IS NULL OR network_transaction_id IS NULL) AS null_key_rows,
+  count(*) FILTER (WHERE provider_id IS NULL) AS null_provider_rows
+FROM {order_level_days} s GROUP BY load_day

@@ -1,0 +1,2 @@
+-- Non-NULL upsert keys held by two or more of the busiest day's order rows.
+SELECT upsert_key, count(*) AS n_rows FROM {order_stage} s WHERE upsert_key IS NOT NULL GROUP BY upsert_key HAVING count(*) > 1

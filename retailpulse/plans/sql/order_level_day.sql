@@ -1,160 +1,3 @@
--- Cleansed order rows of the order feed's busiest load day, in DuckDB SQL.
--- Independent statement of the order pipeline, used to test the Spark plan.
-WITH feed AS (
-  SELECT *,
-    CAST(CASE WHEN regexp_full_match(row_updated_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
-         THEN try_strptime(row_updated_at, '%Y-%m-%dT%H:%M:%S') END AS DATE) AS load_day
-  FROM order_feed
-),
-the_day AS (
-  SELECT load_day FROM feed WHERE load_day IS NOT NULL
-  GROUP BY load_day ORDER BY count(*) DESC, load_day LIMIT 1
-),
-raw AS (
-  SELECT f.* FROM feed f JOIN the_day d ON f.load_day = d.load_day
-  WHERE NOT (coalesce(upper(on_confirm_sync_response) = 'NACK', false) OR on_confirm_error_code IS NOT NULL)
-    AND network_order_id IS NOT NULL AND network_transaction_id IS NOT NULL
-),
-parsed AS (
-  SELECT *,
-    CASE
-      WHEN item_consolidated_category = '' THEN 'F&B'
-      WHEN seller_np_name = 'webapi.magicpin.in/oms_partner/ondc' AND item_consolidated_category IS NULL THEN 'F&B'
-      WHEN seller_np_name LIKE '%dominos%' AND item_consolidated_category IS NULL THEN 'F&B'
-      WHEN item_consolidated_category LIKE 'Agri%' OR domain LIKE '%AGR%' THEN 'Agriculture'
-      WHEN seller_np_name LIKE '%agrevolution%' THEN 'Agriculture'
-      WHEN seller_np_name LIKE '%enam.gov%' THEN 'Agriculture'
-      WHEN seller_np_name LIKE '%crofarm%' AND item_consolidated_category IS NULL THEN 'Grocery'
-      WHEN seller_np_name LIKE '%rebelfoods%' AND item_consolidated_category IS NULL THEN 'F&B'
-      WHEN seller_np_name LIKE '%uengage%' AND item_consolidated_category IS NULL THEN 'F&B'
-      WHEN seller_np_name = 'api.esamudaay.com/ondc/sdk/bpp/retail/lespl' AND item_consolidated_category IS NULL THEN 'F&B'
-      WHEN seller_np_name = 'api.kiko.live/ondc-seller' AND item_consolidated_category IS NULL THEN 'Grocery'
-      WHEN item_category = 'F&B' THEN 'F&B'
-      WHEN item_category = 'Grocery' THEN 'Grocery'
-      WHEN item_category IS NOT NULL AND item_consolidated_category IS NULL THEN 'Others'
-      WHEN item_category IS NULL THEN 'Undefined'
-      ELSE item_consolidated_category
-    END AS category,
-    coalesce(
-      CASE
-        WHEN fulfillment_status LIKE '%RTO%' AND (cancellation_code IS NULL OR f_cancellation_code IS NULL) THEN '013'
-        WHEN cancellation_code IS NULL THEN NULL
-        WHEN right(cancellation_code, 3) NOT IN ('001','002','003','004','005','006','007','008','009','010','011','012','013','014','015','016','017','018','019','020','021','022') THEN '052'
-        ELSE right(cancellation_code, 3)
-      END,
-      CASE
-        WHEN f_cancellation_code IS NULL THEN NULL
-        WHEN right(f_cancellation_code, 3) NOT IN ('001','002','003','004','005','006','007','008','009','010','011','012','013','014','015','016','017','018','019','020','021','022') THEN '052'
-        ELSE right(f_cancellation_code, 3)
-      END,
-      '050') AS item_code,
-    try_strptime(o_completed_at, '%Y-%m-%dT%H:%M:%S') AS completed_at_raw,
-    try_strptime(o_cancelled_at, '%Y-%m-%dT%H:%M:%S') AS cancelled_at_raw,
-    try_strptime(f_order_picked_up_at, '%Y-%m-%dT%H:%M:%S') AS shipped_at,
-    try_strptime(f_packed_at, '%Y-%m-%dT%H:%M:%S') AS ready_to_ship,
-    coalesce(try_strptime(promised_time_to_deliver_from_on_confirm, '%Y-%m-%dT%H:%M:%S'),
-             try_strptime(promised_time_to_deliver_from_on_select, '%Y-%m-%dT%H:%M:%S')) AS promise,
-    try_strptime(o_created_at, '%Y-%m-%dT%H:%M:%S') AS created_at,
-    CAST(try_strptime(o_created_at, '%Y-%m-%dT%H:%M:%S') AS DATE) AS date,
-    try_strptime(row_updated_at, '%Y-%m-%dT%H:%M:%S') AS updated_ts,
-    try_strptime(f_order_delivered_at, '%Y-%m-%dT%H:%M:%S') AS delivered_at,
-    CASE WHEN NOT (order_status IN ('Cancelled', 'Completed') OR order_status LIKE '%Return%') THEN
-      CASE
-        WHEN (o_completed_at IS NOT NULL OR f_order_delivered_at IS NOT NULL) AND o_cancelled_at IS NULL THEN 'Completed'
-        WHEN o_completed_at IS NULL AND f_order_delivered_at IS NULL AND o_cancelled_at IS NOT NULL THEN 'Cancelled'
-        ELSE order_status
-      END
-    ELSE order_status END AS status
-  FROM raw
-),
-items AS (
-  SELECT *,
-    CASE
-      WHEN status IS NULL OR status = '' THEN 'In Process'
-      WHEN status = 'Cancelled' THEN 'Cancelled'
-      WHEN status = 'Completed' THEN 'Delivered'
-      WHEN lower(status) = 'delivered' THEN 'Delivered'
-      WHEN status LIKE 'Liquid%' THEN 'Delivered'
-      WHEN status LIKE '%leted' THEN 'Delivered'
-      WHEN status LIKE 'Return%' THEN 'Delivered'
-      WHEN fulfillment_status LIKE 'RTO%' THEN 'Cancelled'
-      ELSE 'In Process'
-    END AS canon_status,
-    regexp_replace(status, '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$', '', 'g') AS t_status,
-    regexp_replace(fulfillment_status, '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$', '', 'g') AS t_fs
-  FROM parsed
-),
-lists AS (
-  SELECT network_order_id, network_transaction_id,
-    coalesce(string_agg(DISTINCT domain, ',' ORDER BY domain), '') AS domain_list,
-    string_agg(DISTINCT canon_status, ',' ORDER BY canon_status) AS status_list,
-    string_agg(DISTINCT category, ',' ORDER BY category) AS category_list
-  FROM items GROUP BY ALL
-),
-survivors AS (
-  SELECT * FROM items
-  QUALIFY row_number() OVER (
-    PARTITION BY network_order_id, network_transaction_id, seller_np_name, category
-    ORDER BY updated_ts DESC NULLS LAST, buyer_np_name NULLS LAST, fulfillment_status NULLS LAST,
-      item_code NULLS LAST, f_rto_requested_at NULLS LAST, domain NULLS LAST, completed_at_raw NULLS LAST,
-      cancelled_at_raw NULLS LAST, shipped_at NULLS LAST, ready_to_ship NULLS LAST, promise NULLS LAST,
-      delivery_pincode NULLS LAST, created_at NULLS LAST, date NULLS LAST, provider_id NULLS LAST,
-      seller_pincode NULLS LAST, seller_name NULLS LAST, delivered_at NULLS LAST, status NULLS LAST) = 1
-),
-rows AS (
-  SELECT s.buyer_np_name AS buyer_np, s.seller_np_name AS seller_np, s.network_order_id, s.network_transaction_id,
-    s.provider_id, l.domain_list, l.category_list,
-    CASE WHEN l.status_list LIKE '%,%' THEN 'In Process' ELSE l.status_list END AS order_status,
-    CASE WHEN l.category_list LIKE '%F&B%' AND l.category_list LIKE '%Undefined%' THEN 'F&B'
-         WHEN l.category_list LIKE '%,%' THEN 'Multi Category' ELSE l.category_list END AS order_category,
-    s.seller_np_name || '_' || lower(s.provider_id) AS provider_key,
-    lower(regexp_replace(s.seller_name, '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$', '', 'g')) AS seller_name,
-    CASE WHEN s.seller_pincode IS NULL OR s.seller_pincode = '' OR s.seller_pincode = 'null'
-           OR s.seller_pincode LIKE '%*%' OR s.seller_pincode LIKE '%XXX%' THEN 'Undefined' ELSE s.seller_pincode END AS seller_pincode,
-    CASE WHEN s.delivery_pincode IS NULL OR s.delivery_pincode = '' OR s.delivery_pincode = 'null'
-           OR s.delivery_pincode LIKE '%*%' OR upper(s.delivery_pincode) LIKE '%XXX%' THEN 'Undefined' ELSE s.delivery_pincode END AS delivery_pincode,
-    CASE WHEN s.fulfillment_status LIKE '%RTO%' THEN coalesce(s.item_code, '013')
-         WHEN (CASE WHEN s.t_status = 'Cancelled' THEN 'Cancelled' ELSE s.fulfillment_status END) = 'Cancelled'
-           THEN coalesce(s.item_code, '050') END AS cancellation_code,
-    s.created_at, s.date, s.shipped_at, s.ready_to_ship,
-    CASE WHEN (CASE WHEN s.t_status = 'Completed' THEN 'Delivered'
-                    WHEN s.t_fs LIKE 'RTO%' THEN 'Cancelled'
-                    WHEN s.t_status LIKE '%Return%' THEN 'Delivered'
-                    ELSE 'Other' END) = 'Delivered'
-         THEN coalesce(s.delivered_at, s.completed_at_raw) END AS completed_at,
-    CASE WHEN s.t_fs LIKE 'RTO%' OR regexp_replace(lower(s.status), '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$', '', 'g') = 'cancelled'
-         THEN s.cancelled_at_raw END AS cancelled_at,
-    coalesce(CASE WHEN s.category = 'F&B' THEN s.promise + INTERVAL 5 MINUTE ELSE s.promise END, s.created_at) AS promised_time,
-    s.updated_ts
-  FROM survivors s JOIN lists l USING (network_order_id, network_transaction_id)
-),
-rolled AS (
-  SELECT buyer_np, seller_np, network_order_id, domain_list, category_list, order_status, order_category,
-    provider_key, network_transaction_id,
-    string_agg(DISTINCT provider_id, ',' ORDER BY provider_id) AS provider_id,
-    string_agg(DISTINCT seller_name, ',' ORDER BY seller_name) AS seller_name,
-    max(seller_pincode) AS seller_pincode, max(delivery_pincode) AS delivery_pincode,
-    min(cancellation_code) AS cancellation_code, max(created_at) AS created_at, max(date) AS date,
-    max(shipped_at) AS shipped_at, max(completed_at) AS completed_at, max(cancelled_at) AS cancelled_at,
-    max(ready_to_ship) AS ready_to_ship, max(promised_time) AS promised_time, max(updated_ts) AS row_updated_at
-  FROM rows GROUP BY ALL
-)
-SELECT
-  nullif(buyer_np, '') AS buyer_np, nullif(seller_np, '') AS seller_np, nullif(network_order_id, '') AS network_order_id,
-  nullif(provider_id, '') AS provider_id, nullif(seller_name, '') AS seller_name,
-  nullif(seller_pincode, '') AS seller_pincode, nullif(delivery_pincode, '') AS delivery_pincode,
-  nullif(cancellation_code, '') AS cancellation_code, created_at, date, nullif(domain_list, '') AS domain,
-  CASE WHEN order_status = 'Delivered' AND completed_at <= promised_time AND completed_at IS NOT NULL THEN 1.0 ELSE 0.0 END AS on_time_del,
-  shipped_at, ready_to_ship, promised_time,
-  CAST(date_sub('second', promised_time, completed_at) AS DOUBLE) AS tat_dif,
-  CAST(date_sub('day', promised_time, completed_at) AS DOUBLE) AS tat_diff_days,
-  CAST(date_sub('day', created_at, completed_at) AS DOUBLE) AS day_diff,
-  CAST(date_sub('minute', created_at, completed_at) AS DOUBLE) AS min_diff,
-  CAST(date_sub('minute', created_at, promised_time) AS DOUBLE) AS tat_time,
-  CAST(CASE WHEN row_number() OVER (PARTITION BY network_order_id, seller_np, network_transaction_id, category_list
-       ORDER BY date DESC NULLS LAST, provider_key NULLS LAST, buyer_np NULLS LAST) = 1 THEN 1 ELSE 0 END AS INTEGER) AS no_key,
-  order_status AS network_order_status,
-  CASE WHEN order_status = 'Delivered' THEN completed_at WHEN order_status = 'Cancelled' THEN cancelled_at ELSE created_at END AS updated_at,
-  order_category AS category, category_list AS consolidated_category, row_updated_at,
-  nullif(network_transaction_id, '') AS network_transaction_id
-FROM rolled
+-- Cleansed order rows of the order feed's busiest load day.
+SELECT buyer_np, seller_np, network_order_id, provider_id, seller_name, seller_pincode, delivery_pincode, cancellation_code, created_at, date, domain, on_time_del, shipped_at, ready_to_ship, promised_time, tat_dif, tat_diff_days, day_diff, min_diff, tat_time, no_key, network_order_status, updated_at, category, consolidated_category, row_updated_at, network_transaction_id
+FROM {order_level_days} s WHERE load_day = {busiest_order_day}

@@ -1,0 +1,2 @@
+-- A streamed load of the whole order feed ends with the same table as its backfill.
+SELECT * FROM {order_backfill} b

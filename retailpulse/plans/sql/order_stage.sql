@@ -1,0 +1,3 @@
+-- The busiest day's order rows with their upsert key.
+SELECT *, lower(seller_np || network_order_id || provider_id || network_transaction_id) AS upsert_key
+FROM {order_level_day} s

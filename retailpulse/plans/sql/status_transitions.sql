@@ -1,0 +1,5 @@
+-- Stored-to-staged status pairs over rows with equal non-NULL upsert keys, for the busiest day.
+WITH t AS (SELECT lower(seller_np || network_order_id || provider_id || network_transaction_id) AS k, network_order_status AS st FROM order_history)
+SELECT t.st AS from_status, s.network_order_status AS to_status, count(*) AS rows
+FROM t JOIN {order_stage} s ON t.k = s.upsert_key
+GROUP BY ALL

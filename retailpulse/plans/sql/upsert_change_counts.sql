@@ -1,0 +1,10 @@
+-- How an upsert of the busiest day would treat stored and staged rows.
+WITH t AS (SELECT lower(seller_np || network_order_id || provider_id || network_transaction_id) AS k FROM order_history),
+s AS (SELECT upsert_key AS k FROM {order_stage} x),
+c AS (
+  SELECT 'updated' AS outcome, count(*) AS n FROM t WHERE k IN (SELECT k FROM s WHERE k IS NOT NULL)
+  UNION ALL SELECT 'inserted', count(*) FROM s WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM t WHERE k IS NOT NULL)
+  UNION ALL SELECT 'inserted_null_key', count(*) FROM s WHERE k IS NULL
+  UNION ALL SELECT 'untouched', count(*) FROM t WHERE k IS NULL OR k NOT IN (SELECT k FROM s WHERE k IS NOT NULL)
+)
+SELECT outcome, CAST(n AS BIGINT) AS n_rows FROM c

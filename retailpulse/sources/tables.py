@@ -32,6 +32,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast size limit in bytes (``spark.sql.autoBroadcastJoinThreshold``); -1
+    when broadcasting is switched off."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
+def fits_broadcast(spark: SparkSession, path: str) -> bool:
+    """True when the files under ``path`` are within the session's broadcast limit."""
+    limit = broadcast_limit(spark)
+    return limit >= 0 and folder_bytes(spark, path) <= limit
+
+
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints: the session's ``spark.checkpoint.dir``.
 
@@ -92,6 +115,9 @@ class VersionedTable:
         suffix = f"__{tag}" if tag else ""
         return f"{self.root}/{_VERSION_PREFIX}{number:06d}{suffix}"
 
+    def path(self, version: tuple[int, str]) -> str:
+        return self._path(*version)
+
     def current(self) -> tuple[int, str] | None:
         versions = self._committed()
         return versions[-1] if versions else None

@@ -141,3 +141,23 @@ def test_first_column_rename_and_empty_cells(spark):
     assert r["seller_np_name"] == "s1.example" and r["seller_np"] == "" and r["snp_mask"] == "M-1"
     assert r["spoc_email"] is None
 
+
+
+@pytest.mark.parametrize("broadcast_stage", [False, True])
+def test_broadcast_and_shuffle_upserts_agree(spark, broadcast_stage):
+    target = spark.createDataFrame(
+        [table_row(), table_row(provider_id=None), table_row(network_order_id="zz"), table_row(network_order_id="zz")],
+        ORDER_TABLE_SCHEMA,
+    )
+    stage = spark.createDataFrame(
+        [stage_row(), stage_row(network_order_id="ZZ", network_order_status="Cancelled"), stage_row(network_order_id="new"),
+         stage_row(provider_id=None)],
+        ORDER_STAGE_SCHEMA,
+    )
+    shuffled = sorted(map(tuple, upsert_orders(target, stage, RUN).collect()), key=str)
+    got = sorted(map(tuple, upsert_orders(target, stage, RUN, broadcast_stage).collect()), key=str)
+    assert got == shuffled and len(got) == 6
+    key = merge.order_upsert_key()
+    a = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(target, stage, key).collect()}
+    b = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(target, stage, key, broadcast_stage).collect()}
+    assert a == b == {"updated": 3, "inserted": 1, "inserted_null_key": 1, "untouched": 1}

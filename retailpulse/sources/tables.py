@@ -82,12 +82,22 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 class VersionedTable:
     """A table stored as a series of immutable Parquet versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, seed: DataFrame | None = None):
-        """``seed`` is what the table holds before its first committed version (default: no rows)."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        seed: DataFrame | None = None,
+        partition_by: tuple[str, ...] = (),
+    ):
+        """``seed`` is what the table holds before its first committed version (default: no rows);
+        versions are written in folders per value of ``partition_by``, so filters on those
+        columns skip whole folders."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.seed = seed
+        self.partition_by = tuple(partition_by)
 
     def _committed(self) -> list[tuple[int, str]]:
         fs, jpath = _fs(self.spark, self.root)
@@ -127,7 +137,8 @@ class VersionedTable:
         version = version or self.current()
         if version is None:
             return self.initial()
-        return self.spark.read.schema(self.schema).parquet(self._path(*version))
+        df = self.spark.read.schema(self.schema).parquet(self._path(*version))
+        return df.select(*[f.name for f in self.schema.fields])
 
     def initial(self) -> DataFrame:
         """What the table holds before its first version: the seed, else no rows."""
@@ -149,7 +160,10 @@ class VersionedTable:
         current = self.current()
         number = (current[0] if current else 0) + 1
         aligned = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        aligned.write.mode("errorifexists").parquet(self._path(number, tag))
+        writer = aligned.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self._path(number, tag))
         return number, tag
 
 

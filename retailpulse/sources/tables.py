@@ -6,6 +6,11 @@ never becomes visible: readers always see the newest committed version.  Replaci
 (truncate-and-load, delete-then-insert, upsert) therefore means writing a new version, and the
 previous version stays intact until the new one is complete.
 
+A table partitioned into folders (for example by date) can also commit a *partial* version
+that holds only the partitions it rewrites; its ``_inherited`` file lists the folders of the
+earlier version it keeps.  An upsert that touches a few days of a large table therefore writes
+those days only, and still becomes visible all at once.
+
 Paths go through the Hadoop FileSystem API, so the same code works on a local disk, HDFS or an
 object store.
 """
@@ -14,11 +19,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v="
+_INHERITED = "_inherited"
+# the folder name Spark gives the partition of NULL values
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -132,13 +142,48 @@ class VersionedTable:
         versions = self._committed()
         return versions[-1] if versions else None
 
+    def partition_folders(self, version: tuple[int, str]) -> list[str] | None:
+        """The partition folders making up a partial ``version``; None for a whole version."""
+        fs, jpath = _fs(self.spark, self.path(version))
+        jvm = self.spark.sparkContext._jvm
+        manifest = jvm.org.apache.hadoop.fs.Path(jpath, _INHERITED)
+        if not fs.exists(manifest):
+            return None
+        stream = fs.open(manifest)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        inherited = [line for line in str(text).splitlines() if line]
+        return inherited + self._own_folders(version)
+
+    def _own_folders(self, version: tuple[int, str]) -> list[str]:
+        fs, jpath = _fs(self.spark, self.path(version))
+        return sorted(
+            str(st.getPath().toString())
+            for st in fs.listStatus(jpath)
+            if st.isDirectory() and "=" in st.getPath().getName()
+        )
+
+    def _all_folders(self, version: tuple[int, str]) -> list[str]:
+        folders = self.partition_folders(version)
+        return self._own_folders(version) if folders is None else folders
+
     def read(self, version: tuple[int, str] | None = None) -> DataFrame:
         """The newest committed version (or ``version``); an empty typed frame when there is none."""
         version = version or self.current()
         if version is None:
             return self.initial()
-        df = self.spark.read.schema(self.schema).parquet(self._path(*version))
-        return df.select(*[f.name for f in self.schema.fields])
+        names = [f.name for f in self.schema.fields]
+        folders = self.partition_folders(version)
+        if folders is None:
+            return self.spark.read.schema(self.schema).parquet(self._path(*version)).select(*names)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        # folders of several versions: discovered from the table root, which also yields a
+        # version column that is dropped again; filters on the partition columns still prune
+        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders)
+        return df.select(*names)
 
     def initial(self) -> DataFrame:
         """What the table holds before its first version: the seed, else no rows."""
@@ -160,12 +205,55 @@ class VersionedTable:
         current = self.current()
         number = (current[0] if current else 0) + 1
         aligned = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        if self.partition_by:
+            # rows of one folder go to few tasks (few files per folder); adaptive execution
+            # splits a folder holding a large share of the rows and merges small ones
+            aligned = aligned.hint("rebalance", *self.partition_by)
         writer = aligned.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._path(number, tag))
         return number, tag
 
+    def write_partitions(self, df: DataFrame, replaced: Iterable, tag: str = "") -> tuple[int, str]:
+        """Commit ``df`` as the new content of the partitions ``replaced`` and keep the others.
+
+        For a table partitioned by one column.  ``replaced`` holds partition values (``None``
+        for the NULL partition), compared by their text; every row of ``df`` must fall in one of
+        them.  A replaced partition with no rows in ``df`` is left out of the new version.  The
+        new version only writes ``df``; the other partitions' folders are listed, not copied.
+        """
+        if len(self.partition_by) != 1:
+            raise ValueError("partial versions need a table partitioned by exactly one column")
+        current = self.current()
+        if current is None and self.seed is not None:
+            # the seed is not stored anywhere yet: write it whole once
+            current = self.write(self.initial())
+        column = self.partition_by[0]
+        names = {f"{column}={_NULL_PARTITION if v is None else v}" for v in replaced}
+        kept = []
+        if current is not None:
+            for folder in self._all_folders(current):
+                name = folder.rstrip("/").rsplit("/", 1)[-1]
+                if unquote(name) not in names:
+                    kept.append(folder)
+        number = (current[0] if current else 0) + 1
+        fs, jpath = _fs(self.spark, self._path(number, tag))
+        if fs.exists(jpath):
+            raise FileExistsError(f"version folder {self._path(number, tag)} already exists")
+        jvm = self.spark.sparkContext._jvm
+        # created without overwriting: a second writer of the same version number fails here
+        stream = fs.create(jvm.org.apache.hadoop.fs.Path(jpath, _INHERITED), False)
+        try:
+            stream.write(bytearray("".join(f"{folder}\n" for folder in kept), "utf-8"))
+        finally:
+            stream.close()
+        aligned = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        aligned = aligned.hint("rebalance", column)
+        # the folder already holds the manifest; the commit marker is written after the data
+        aligned.write.mode("append").partitionBy(column).parquet(self._path(number, tag))
+        return number, tag
+
 
 def materialize(df: DataFrame, path: str | None = None, partition_by=None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.

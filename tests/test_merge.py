@@ -161,3 +161,65 @@ def test_broadcast_and_shuffle_upserts_agree(spark, broadcast_stage):
     a = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(target, stage, key).collect()}
     b = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(target, stage, key, broadcast_stage).collect()}
     assert a == b == {"updated": 3, "inserted": 1, "inserted_null_key": 1, "untouched": 1}
+
+
+def test_partial_version_replaces_only_named_partitions(spark):
+    run = new_run_folder(spark, "test_partial")
+    schema = "id int, date date"
+    d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+    table = VersionedTable(spark, f"{run}/t", spark.createDataFrame([], schema).schema, partition_by=("date",))
+    first = table.write(spark.createDataFrame([(1, d1), (2, d2), (3, d3), (4, None)], schema))
+    # d2 gets a new row, d3 empties, the NULL partition is rewritten, d1 is kept as stored
+    table.write_partitions(spark.createDataFrame([(20, d2), (40, None)], schema), [d2, d3, None])
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(1, d1), (20, d2), (40, None)], key=str)
+    assert sorted(r["id"] for r in table.read(first).collect()) == [1, 2, 3, 4]
+    # a second partial version inherits folders of both earlier versions
+    table.write_partitions(spark.createDataFrame([(10, d1), (30, d3)], schema), [d1, d3])
+    assert sorted(r["id"] for r in table.read().collect()) == [10, 20, 30, 40]
+    assert [r["id"] for r in table.read().where("date = DATE'2025-01-02'").collect()] == [20]
+    assert len(table.versions()) == 3
+
+
+def test_partition_scoped_load_equals_whole_table_upsert(spark):
+    run = new_run_folder(spark, "test_scoped")
+    table, stage = order_table(spark, f"{run}/t"), stage_table(spark, f"{run}/s")
+    day = dt.date(2025, 9, 24)
+    seller = dict(seller_np="SELLER.example/bpp", provider_id="p1", network_transaction_id="t1")
+    stored = [
+        table_row(network_order_id="O1", date=day, **seller),  # matched by the feed's order o1
+        table_row(network_order_id="o3", date=dt.date(2025, 8, 1), **seller),  # matched, moves to the day
+        table_row(network_order_id="o1", provider_id="p1", seller_np=None, date=day),  # NULL key stays
+        table_row(network_order_id="far", date=dt.date(2025, 1, 1)),  # partition not touched
+        table_row(network_order_id="nodate", date=None),
+    ]
+    table.write(spark.createDataFrame(stored, ORDER_TABLE_SCHEMA))
+    before = table.read()
+    feed = order_feed(spark, [item(), item(network_order_id="o2", provider_id=None), item(network_order_id="o3")])
+    report = load_orders(spark, feed, table, stage, "2025-09-24", RUN)
+    staged = stage.read()
+    expected = upsert_orders(before, staged, RUN)
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    whole = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(before, staged, merge.order_upsert_key()).collect()}
+    assert report.counts == whole and whole["updated"] == 2
+    assert table.partition_folders(table.current()) is not None
+
+
+def test_partition_scoped_logistics_load_equals_whole_table_replace(spark, sf_tiny):
+    from retailpulse.plans import logistics
+    from retailpulse.schemas import SHIPMENT_REPLACE_KEY
+    from retailpulse.sources.feeds import read_logistics_feed, read_shipment_table, table_path
+    from tests.conftest import assert_same_rows, rows_of
+
+    run = new_run_folder(spark, "test_scoped_logistics")
+    table = logistics.shipment_table(spark, f"{run}/t")
+    stage = logistics.shipment_table(spark, f"{run}/s")
+    master = read_shipment_table(spark, table_path(sf_tiny, "shipment_master"))
+    feed = read_logistics_feed(spark, table_path(sf_tiny, "logistics_feed"))
+    table.write(master)
+    expected = master
+    day = logistics.default_logistics_day(spark, sf_tiny)
+    for d in (day, day + dt.timedelta(days=1)):
+        logistics.load_logistics(feed, table, stage, d)
+        expected = merge.replace_by_key(expected, logistics.logistics_level(feed, d), SHIPMENT_REPLACE_KEY)
+    assert table.partition_folders(table.current()) is not None
+    assert_same_rows(rows_of(table.read()), rows_of(expected))

@@ -69,7 +69,8 @@ def workspace_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints: the session's ``spark.checkpoint.dir``.
 
     Only a local (single-machine) session without that setting gets a fresh temporary folder,
-    which is then also set as the session's checkpoint folder.
+    which is then set as the context's checkpoint folder (the setting itself cannot change
+    once the session runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -78,10 +79,8 @@ def workspace_root(spark: SparkSession) -> str:
         return str(root).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    root = tempfile.mkdtemp(prefix="retailpulse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="retailpulse-"))
+    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -56,13 +56,19 @@ def run_refresh(
         except Exception as exc:
             outcomes.append((job, s, e, "failed", None, round(time.time() - t, 3), f"{type(exc).__name__}: {exc}"[:500]))
 
+    # onto a stored table, only the date partitions the days change are rewritten
     def load_orders():
-        result, skipped = backfill_orders(orders.read(), order_feed, s, e, run_date)
+        scoped = orders.current() is not None
+        result, skipped, dates = backfill_orders(orders.read(), order_feed, s, e, run_date, scoped=scoped)
         skipped_days = sorted(r[0].isoformat() for r in skipped.collect())
-        return orders.write(result), "skipped days: " + (", ".join(skipped_days) or "none")
+        version = orders.write_partitions(result, dates) if scoped else orders.write(result)
+        return version, "skipped days: " + (", ".join(skipped_days) or "none")
 
     def load_logistics():
-        return shipments.write(backfill_logistics(shipments.read(), logistics_feed, s, e)), ""
+        if shipments.current() is None:
+            return shipments.write(backfill_logistics(shipments.read(), logistics_feed, s, e)), ""
+        result, dates = backfill_logistics(shipments.read(), logistics_feed, s, e, scoped=True)
+        return shipments.write_partitions(result, dates), ""
 
     attempt("order_load", load_orders)
     attempt("logistics_load", load_logistics)

@@ -214,13 +214,16 @@ class VersionedTable:
         writer.parquet(self._path(number, tag))
         return number, tag
 
-    def write_partitions(self, df: DataFrame, replaced: Iterable, tag: str = "") -> tuple[int, str]:
+    def write_partitions(
+        self, df: DataFrame, replaced: Iterable, tag: str = "", base: tuple[int, str] | None = None
+    ) -> tuple[int, str]:
         """Commit ``df`` as the new content of the partitions ``replaced`` and keep the others.
 
         For a table partitioned by one column.  ``replaced`` holds partition values (``None``
         for the NULL partition), compared by their text; every row of ``df`` must fall in one of
         them.  A replaced partition with no rows in ``df`` is left out of the new version.  The
-        new version only writes ``df``; the other partitions' folders are listed, not copied.
+        other partitions are those of ``base`` (default: the newest version); their folders are
+        listed, not copied.
         """
         if len(self.partition_by) != 1:
             raise ValueError("partial versions need a table partitioned by exactly one column")
@@ -228,11 +231,12 @@ class VersionedTable:
         if current is None and self.seed is not None:
             # the seed is not stored anywhere yet: write it whole once
             current = self.write(self.initial())
+        base = base or current
         column = self.partition_by[0]
         names = {f"{column}={_NULL_PARTITION if v is None else v}" for v in replaced}
         kept = []
-        if current is not None:
-            for folder in self._all_folders(current):
+        if base is not None:
+            for folder in self._all_folders(base):
                 name = folder.rstrip("/").rsplit("/", 1)[-1]
                 if unquote(name) not in names:
                     kept.append(folder)

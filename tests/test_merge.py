@@ -223,3 +223,33 @@ def test_partition_scoped_logistics_load_equals_whole_table_replace(spark, sf_ti
         expected = merge.replace_by_key(expected, logistics.logistics_level(feed, d), SHIPMENT_REPLACE_KEY)
     assert table.partition_folders(table.current()) is not None
     assert_same_rows(rows_of(table.read()), rows_of(expected))
+
+
+def test_scoped_backfills_equal_whole_table_backfills(spark, sf_tiny):
+    from retailpulse.plans import logistics
+    from retailpulse.plans.order_loads import backfill_orders
+    from retailpulse.sources.feeds import (
+        day_span, logistics_load_day, order_load_day, read_logistics_feed, read_order_feed, read_order_table,
+        read_shipment_table, table_path,
+    )
+    from tests.conftest import assert_same_rows, rows_of
+
+    run = new_run_folder(spark, "test_scoped_backfill")
+    feed = read_order_feed(spark, table_path(sf_tiny, "order_feed"))
+    lo, hi = day_span(feed, order_load_day())
+    orders_t = order_table(spark, f"{run}/orders")
+    orders_t.write(read_order_table(spark, table_path(sf_tiny, "order_history")))
+    whole, _, none = backfill_orders(orders_t.read(), feed, lo, hi, RUN)
+    changed, _, dates = backfill_orders(orders_t.read(), feed, lo, hi, RUN, scoped=True)
+    assert none is None and dates
+    orders_t.write_partitions(changed, dates)
+    assert_same_rows(rows_of(orders_t.read()), rows_of(whole))
+
+    lfeed = read_logistics_feed(spark, table_path(sf_tiny, "logistics_feed"))
+    llo, lhi = day_span(lfeed, logistics_load_day())
+    ships = logistics.shipment_table(spark, f"{run}/ships")
+    ships.write(read_shipment_table(spark, table_path(sf_tiny, "shipment_master")))
+    whole = logistics.backfill_logistics(ships.read(), lfeed, llo, lhi)
+    changed, dates = logistics.backfill_logistics(ships.read(), lfeed, llo, lhi, scoped=True)
+    ships.write_partitions(changed, dates)
+    assert_same_rows(rows_of(ships.read()), rows_of(whole))

@@ -108,27 +108,33 @@ class VersionedTable:
         self.seed = seed
         self.partition_by = tuple(partition_by)
 
-    def _committed(self) -> list[tuple[int, str]]:
+    def _committed(self, newest_only: bool = False) -> list[tuple[int, str]]:
+        """Committed versions, oldest first; with ``newest_only``, at most the newest one, found
+        by checking commit markers from the newest folder down."""
         fs, jpath = _fs(self.spark, self.root)
         if not fs.exists(jpath):
             return []
         jvm = self.spark.sparkContext._jvm
-        out = []
+        folders = []
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(_VERSION_PREFIX)):
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if status.isDirectory() and name.startswith(_VERSION_PREFIX):
                 number, _, tag = name[len(_VERSION_PREFIX):].partition("__")
-                out.append((int(number), tag))
-        return sorted(out)
+                folders.append(((int(number), tag), status.getPath()))
+        out = []
+        for version, path in sorted(folders, reverse=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                out.append(version)
+                if newest_only:
+                    break
+        return out[::-1]
 
     def versions(self) -> list[tuple[int, str]]:
         """Committed versions as (number, tag), oldest first."""
         return self._committed()
 
     def exists(self) -> bool:
-        return bool(self._committed())
+        return self.current() is not None
 
     def _path(self, number: int, tag: str = "") -> str:
         suffix = f"__{tag}" if tag else ""
@@ -138,7 +144,7 @@ class VersionedTable:
         return self._path(*version)
 
     def current(self) -> tuple[int, str] | None:
-        versions = self._committed()
+        versions = self._committed(newest_only=True)
         return versions[-1] if versions else None
 
     def partition_folders(self, version: tuple[int, str]) -> list[str] | None:

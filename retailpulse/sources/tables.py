@@ -159,7 +159,8 @@ class VersionedTable:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        inherited = [line for line in str(text).splitlines() if line]
+        # kept folders are listed relative to the table root, so a copied table still reads
+        inherited = [f"{self.root}/{line}" for line in str(text).splitlines() if line]
         return inherited + self._own_folders(version)
 
     def _own_folders(self, version: tuple[int, str]) -> list[str]:
@@ -243,9 +244,9 @@ class VersionedTable:
         kept = []
         if base is not None:
             for folder in self._all_folders(base):
-                name = folder.rstrip("/").rsplit("/", 1)[-1]
+                version_name, name = folder.rstrip("/").split("/")[-2:]
                 if unquote(name) not in names:
-                    kept.append(folder)
+                    kept.append(f"{version_name}/{name}")
         number = (current[0] if current else 0) + 1
         fs, jpath = _fs(self.spark, self._path(number, tag))
         if fs.exists(jpath):

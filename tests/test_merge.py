@@ -178,6 +178,14 @@ def test_partial_version_replaces_only_named_partitions(spark):
     assert sorted(r["id"] for r in table.read().collect()) == [10, 20, 30, 40]
     assert [r["id"] for r in table.read().where("date = DATE'2025-01-02'").collect()] == [20]
     assert len(table.versions()) == 3
+    # a copy of the table folder reads the same rows from its own files
+    import shutil
+
+    local = table.root.removeprefix("file:")
+    shutil.copytree(local, f"{local}_copy")
+    copy = VersionedTable(spark, f"{local}_copy", table.schema, partition_by=("date",))
+    assert sorted(r["id"] for r in copy.read().collect()) == [10, 20, 30, 40]
+    assert all(f"{local}_copy/" in f for f in copy.partition_folders(copy.current()))
 
 
 def test_partition_scoped_load_equals_whole_table_upsert(spark):

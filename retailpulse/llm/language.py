@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailpulse.llm.words import split_words, starts_of, word_hashes
+from retailpulse.llm.words import portions, split_words, starts_of, word_hashes
 
 UNDETERMINED = "und"
 _SLOTS = 1 << 18
@@ -265,7 +265,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
         names = np.array([*field.languages, UNDETERMINED], dtype=object)
-        for batch in batches:
+        for batch in portions(batches):
             sums, sizes = predict(field, batch["text"])
             if not field.languages:
                 best, score = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))

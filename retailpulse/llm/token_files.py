@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailpulse.llm.words import split_words, starts_of, whole, word_hashes
+from retailpulse.llm.words import portions, split_words, starts_of, whole, word_hashes
 from retailpulse.sources.tables import new_run_folder
 
 FILE_SCHEMA = (
@@ -233,9 +233,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
         first_rule = max(coder.tokenizer.get_vocab_size(), end_id + 1)
-        for shard, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        for shard, batch in enumerate(portions(batches)):
             words = split_words(batch["text"])
             sizes, flat = coder.encode(words.distinct)
             spans = sizes[words.codes]

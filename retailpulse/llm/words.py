@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,19 @@ def split_words(texts, lower=None) -> Words:
     return Words(np.diff(offsets), codes.astype(np.int32, copy=False), distinct)
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` holds about ``most`` bytes, so that a task's memory
+    does not depend on how long the texts are; a longer text comes alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // most
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for first, stop in zip(edges, edges[1:]):
+            if stop > first:
+                yield batch.slice(first, stop - first)
+                pa.default_memory_pool().release_unused()
+
+
 def starts_of(counts: np.ndarray) -> np.ndarray:
     """Start of each run when runs of these lengths follow each other, and the end of the last."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -335,12 +335,17 @@ def _decoded(spark: SparkSession, path: str, column: str, value) -> DataFrame:
     return rows.select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", column.split()[0])
 
 
-def document_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode the documents table, write its token files, and describe each document from them.
+def token_files_of(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token files of ``docs`` and describe each document from them.
 
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = f"{new_run_folder(spark, 'token_files')}/files"
-    write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer, path)
+    write_token_files(docs, tokenizer, path)
     return token_digests(spark, path)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode the documents table, write its token files, and describe each document from them."""
+    return token_files_of(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), sf_dir)

@@ -226,6 +226,8 @@ def predict(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before = starts_of(kept)
     sizes = np.diff(before[starts_of(words.counts)])
     sums = np.zeros((len(sizes), k))
+    if not k:
+        return sums, sizes
     at = starts_of(sizes)
     group = (at[:-1] // 500_000).astype(np.int64)  # whole texts, about so many words at a time
     for first, stop in _runs(group):

@@ -7,10 +7,10 @@ with a probability equal to their weighted Jaccard similarity.  Several draws ma
 documents that agree in a band are compared exactly.
 
 Exact copies are grouped first and represented by their smallest ``doc_id``.  Within a band's
-bucket, each member is compared with one pivot, another one in every band; then members that
-are still apart from the bucket's largest class are compared with its other members, unless their
-similarities to the pivot rule a link out (the distance is a metric).  No pair of linked texts is
-lost to a bucket's size, and a group of copies costs a multiple of its size, not its square.
+bucket, each member is compared with one pivot, another one in every band, which connects most
+groups of copies at a cost in proportion to their size.  Buckets whose members are still apart are
+then compared in full, block by block within tasks, which return one link per text at most.  So no
+two similar texts of a bucket are missed, and their pairs are never written out.
 
 Edge cases: texts of one to four words are one shingle; a text that is NULL or without words is
 never a duplicate; a NULL ``doc_id`` gets a NULL class and is kept; rows that share a ``doc_id``
@@ -40,6 +40,7 @@ _COUNTERS = 1 << 20
 #: shingles in a smaller share of the documents than this all count as equally rare
 _RARE = 1 / 500
 _VARIATES = 1 << 16
+_BLOCK = 512
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„’«»…"
 
 
@@ -186,6 +187,60 @@ def compare(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(rate, "a long, b long, similarity double")
 
 
+def _links_within(placed: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """Links that keep every two similar members of a bucket connected (``a``, ``b``), for buckets
+    whose members (``band``, ``key``, ``id``) are still in more than one ``class``.
+
+    Members are dealt into blocks, and every two blocks meet in one task, which compares all their
+    texts and returns one link per text at most.
+    """
+    apart = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    apart = apart.where("n > 2 AND low != high").select("band", "key", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    rows = placed.join(apart, ["band", "key"]).withColumn("own", own).withColumn("other", F.explode(every))
+    rows = rows.where("own != other OR blocks = 1").select(
+        "band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), F.col("id").alias("doc_id")
+    )
+
+    def link(table: pa.Table) -> pa.Table:
+        sampler = Sampler(idf.value)
+        table = table.sort_by("doc_id")
+        counts, hashes, times = shingles(table["text"])
+        n = len(counts)
+        owner = np.repeat(np.arange(n), counts)
+        weight = sampler.weights(hashes, times)
+        totals = np.bincount(owner, weight, n)
+        # a shingle that occurs t times is t items, so that common items weigh the smaller count
+        level = np.arange(int(times.sum())) - np.repeat(starts_of(times)[:-1], times)
+        item = np.repeat(hashes, times) * np.uint64(0x9E3779B97F4A7C15) + level.astype(np.uint64)
+        root = np.sqrt(np.repeat(weight / times, times))
+        distinct, column, seen = np.unique(item, return_inverse=True, return_counts=True)
+        order = np.argsort(column, kind="stable")
+        column, rows_of, root = column[order], np.repeat(owner, times)[order], root[order]
+        common = np.zeros((n, n))
+        shared = np.flatnonzero(seen > 1)
+        at = starts_of(seen)
+        for first in range(0, len(shared), 4096):
+            some = shared[first : first + 4096]
+            part = slice(at[some[0]], at[some[-1] + 1])
+            matrix = np.zeros((n, some[-1] + 1 - some[0]), np.float32)
+            matrix[rows_of[part], column[part] - some[0]] = root[part]
+            matrix = matrix[:, some - some[0]]
+            common += matrix @ matrix.T
+        linked = common >= (SIMILARITY - 1e-6) * (totals[:, None] + totals[None, :] - common)
+        label = np.arange(n)
+        while True:
+            near = np.minimum(label, np.where(linked, label[None, :], n).min(1))
+            if (near == label).all():
+                break
+            label = near
+        ids, moved = table["doc_id"].to_numpy(), np.flatnonzero(label != np.arange(n))
+        return pa.table({"a": pa.array(ids[label[moved]], pa.int64()), "b": pa.array(ids[moved], pa.int64())})
+
+    return rows.join(texts, "doc_id").groupBy("band", "key", "i", "j").applyInArrow(link, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``class_id``, the smallest id among the texts
     that it is linked to, directly or through others, by a similarity of 0.8 or more."""
@@ -206,28 +261,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rated = stored(compare(pairs, candidates, idf), "similarities")
     classes = components(rated.where(F.col("similarity") >= SIMILARITY))
 
-    placed = (
-        members.withColumns({"a": F.least("id", "pivot"), "b": F.greatest("id", "pivot")})
-        .join(rated, ["a", "b"], "left")
-        .join(classes, "id", "left")
-        .select("band", "key", "id", F.coalesce("similarity", F.lit(1.0)).alias("near"), F.coalesce("component", "id").alias("class"))
-    )
-    placed = stored(placed, "placed_members")
-    largest = placed.groupBy("band", "key", "class").count().groupBy("band", "key")
-    largest = largest.agg(F.max_by("class", "count").alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    apart = placed.join(largest, ["band", "key"]).where("class != main")
-    others = placed.select("band", "key", F.col("id").alias("other"), F.col("near").alias("other_near"), F.col("class").alias("other_class"))
-    rest = (
-        apart.join(others, ["band", "key"])
-        .where((F.col("class") != F.col("other_class")) & (F.abs(F.col("near") - F.col("other_near")) <= 1 - SIMILARITY + 1e-6))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-        .join(rated, ["a", "b"], "left_anti")
-    )
-    more = stored(compare(stored(rest, "remaining_pairs"), candidates, idf), "similarities")
-    links = more.where(F.col("similarity") >= SIMILARITY)
-    if not links.isEmpty():
-        classes = components(links.select("a", "b").union(rated.where(F.col("similarity") >= SIMILARITY).select("a", "b")))
+    placed = members.join(classes, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("class"))
+    more = stored(_links_within(placed, candidates, idf), "remaining_links")
+    if not more.isEmpty():
+        classes = components(more.union(rated.where(F.col("similarity") >= SIMILARITY).select("a", "b")))
     texts = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     kept = F.when(F.col("bands").isNotNull() & F.col("doc_id").isNotNull(), F.col("class_id")).otherwise(F.col("doc_id"))
     return signed.join(texts, "digest", "left").select("doc_id", kept.alias("class_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,7 +46,9 @@ def validate_day(day) -> dt.date:
     if isinstance(day, dt.date):
         return day
     try:
-        return dt.datetime.strptime(str(day), "%Y-%m-%d").date()
+        if not re.match(DAY_PATTERN, str(day)):
+            raise ValueError("not in the form yyyy-MM-dd")
+        return dt.date.fromisoformat(str(day))
     except ValueError as exc:
         raise ValueError(f"invalid day {day!r}: expected yyyy-MM-dd") from exc
 

@@ -54,7 +54,7 @@ def run_refresh(
             status = "loaded" if version is not None else "unchanged"
             outcomes.append((job, s, e, status, None, round(time.time() - t, 3), detail))
         except Exception as exc:
-            outcomes.append((job, s, e, "failed", None, round(time.time() - t, 3), f"{type(exc).__name__}: {exc}"[:500]))
+            outcomes.append((job, s, e, "failed", None, round(time.time() - t, 3), f"{type(exc).__name__}: {exc}"))
 
     # onto a stored table, only the date partitions the days change are rewritten
     def load_orders():

@@ -42,29 +42,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast size limit in bytes (``spark.sql.autoBroadcastJoinThreshold``); -1
-    when broadcasting is switched off."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
-def fits_broadcast(spark: SparkSession, path: str) -> bool:
-    """True when the files under ``path`` are within the session's broadcast limit."""
-    limit = broadcast_limit(spark)
-    return limit >= 0 and folder_bytes(spark, path) <= limit
-
-
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints: the session's ``spark.checkpoint.dir``.
 
@@ -147,6 +124,13 @@ class VersionedTable:
         versions = self._committed(newest_only=True)
         return versions[-1] if versions else None
 
+    def _next_number(self) -> int:
+        """One above every version folder, so that what a failed write left never blocks the next."""
+        fs, jpath = _fs(self.spark, self.root)
+        names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        taken = [int(n[len(_VERSION_PREFIX) :].partition("__")[0]) for n in names if n.startswith(_VERSION_PREFIX)]
+        return max(taken, default=0) + 1
+
     def partition_folders(self, version: tuple[int, str]) -> list[str] | None:
         """The partition folders making up a partial ``version``; None for a whole version."""
         fs, jpath = _fs(self.spark, self.path(version))
@@ -208,8 +192,7 @@ class VersionedTable:
         Columns are selected by name and cast to the table schema.  The write fails, leaving the
         table as it was, when another writer has taken the same version number.
         """
-        current = self.current()
-        number = (current[0] if current else 0) + 1
+        number = self._next_number()
         aligned = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition_by:
             # rows of one folder go to few tasks (few files per folder); adaptive execution
@@ -247,7 +230,7 @@ class VersionedTable:
                 version_name, name = folder.rstrip("/").split("/")[-2:]
                 if unquote(name) not in names:
                     kept.append(f"{version_name}/{name}")
-        number = (current[0] if current else 0) + 1
+        number = self._next_number()
         fs, jpath = _fs(self.spark, self._path(number, tag))
         if fs.exists(jpath):
             raise FileExistsError(f"version folder {self._path(number, tag)} already exists")
@@ -265,23 +248,20 @@ class VersionedTable:
         return number, tag
 
 
-def materialize(df: DataFrame, path: str | None = None, partition_by=None) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With ``path``, ``df`` is written there as Parquet (or, when a completed write is already
-    there from an earlier attempt of the same job, that one is reused) and read back.  Without
-    it, ``df`` is checkpointed into the session's checkpoint folder.
+    With ``path``, ``df`` is written below it as Parquet and read back; when an earlier attempt of
+    the same job has completed its write there, that one is reused, and what an attempt left
+    unfinished is passed over.  ``path`` must name the job's input, such as its range of days.
+    Without it, ``df`` is checkpointed into the session's checkpoint folder.
     """
     spark = df.sparkSession
     workspace_root(spark)
     if path is None:
         return df.checkpoint(eager=True)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    attempts = VersionedTable(spark, path, df.schema)
+    return attempts.read(attempts.current() or attempts.write(df))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by=None) -> None:

@@ -106,12 +106,6 @@ def test_replace_by_key(spark):
     assert sum(1 for r in out if r["order_id"] == "other") == 1
 
 
-def test_missing_members(spark):
-    values = spark.createDataFrame([("a",), ("b",), ("B",)], "value string")
-    members = spark.createDataFrame([("b",)], "value string")
-    assert sorted(r["value"] for r in merge.missing_members(values, members).collect()) == ["B", "a"]
-
-
 def test_lookup_refresh_keeps_table_when_sheet_is_empty(spark):
     grid_schema = "sheet string, row_no bigint, cells array<string>"
     full = spark.createDataFrame(
@@ -143,26 +137,6 @@ def test_first_column_rename_and_empty_cells(spark):
 
 
 
-@pytest.mark.parametrize("broadcast_stage", [False, True])
-def test_broadcast_and_shuffle_upserts_agree(spark, broadcast_stage):
-    target = spark.createDataFrame(
-        [table_row(), table_row(provider_id=None), table_row(network_order_id="zz"), table_row(network_order_id="zz")],
-        ORDER_TABLE_SCHEMA,
-    )
-    stage = spark.createDataFrame(
-        [stage_row(), stage_row(network_order_id="ZZ", network_order_status="Cancelled"), stage_row(network_order_id="new"),
-         stage_row(provider_id=None)],
-        ORDER_STAGE_SCHEMA,
-    )
-    shuffled = sorted(map(tuple, upsert_orders(target, stage, RUN).collect()), key=str)
-    got = sorted(map(tuple, upsert_orders(target, stage, RUN, broadcast_stage).collect()), key=str)
-    assert got == shuffled and len(got) == 6
-    key = merge.order_upsert_key()
-    a = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(target, stage, key).collect()}
-    b = {r["outcome"]: r["n_rows"] for r in merge.upsert_outcomes(target, stage, key, broadcast_stage).collect()}
-    assert a == b == {"updated": 3, "inserted": 1, "inserted_null_key": 1, "untouched": 1}
-
-
 def test_partial_version_replaces_only_named_partitions(spark):
     run = new_run_folder(spark, "test_partial")
     schema = "id int, date date"

@@ -1,10 +1,11 @@
 """Command line: run one job over a folder of Parquet tables.
 
-    python -m retailpulse JOB --data DIR [--day yyyy-MM-dd] [--start D --end D] [--out PATH] [--show N]
+    python -m retailpulse JOB --data DIR [--day yyyy-MM-dd] [--start D --end D] [--tables DIR] [--out PATH] [--show N]
 
 ``DIR`` holds the tables by name (``order_feed.parquet``, ``order_history.parquet``, ...).
-Without ``--out`` the first ``--show`` rows are printed.  Tables written by load jobs go under
-the session's ``spark.checkpoint.dir``.
+Without ``--out`` the first ``--show`` rows are printed.  Load jobs keep their tables below
+``--tables``, where each run goes on from the last one; without it, they start anew in a folder
+under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ JOBS = {
     "measure-catalog": catalog.measure_catalog,
     "order-feed-profile": feed_reports.order_feed_profile,
     "order-shipment-reconciliation": reports.order_shipment_reconciliation,
+    "secured-status-report": reports.secured_status_report,
     "daily-refresh": refresh.daily_refresh,
 }
 
@@ -45,6 +47,7 @@ def main(argv=None) -> None:
     parser.add_argument("--day")
     parser.add_argument("--start")
     parser.add_argument("--end")
+    parser.add_argument("--tables", dest="root", help="folder of the tables that load jobs keep")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
@@ -52,12 +55,12 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"retailpulse-{args.job}").getOrCreate()
     if args.job == "load-lookups":
         for spec in lookups.LOOKUPS:
-            df = lookups.load_lookup(spark, args.data, spec)
+            df = lookups.load_lookup(spark, args.data, spec, args.root)
             print(spec.sheet, df.count(), "rows")
         return
     fn = JOBS[args.job]
     params = inspect.signature(fn).parameters
-    kwargs = {k: getattr(args, k) for k in ("day", "start", "end") if k in params and getattr(args, k)}
+    kwargs = {k: getattr(args, k) for k in ("day", "start", "end", "root") if k in params and getattr(args, k)}
     result = fn(spark, args.data, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -108,7 +108,7 @@ def status_summary(fact: DataFrame, by=("date", "category")) -> DataFrame:
 
 def daily_status_summary(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, as_of=None) -> DataFrame:
     """Per order date and category: the status summary of the recent status fact."""
-    return status_summary(order_status_fact(_orders(spark, data_dir), since, as_of))
+    return status_summary(order_status_fact(_orders(spark, data_dir), since, as_of or since))
 
 
 def category_kpis(fact: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def category_kpis(fact: DataFrame) -> DataFrame:
 
 def category_delivery_kpis(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, as_of=None) -> DataFrame:
     """Per category, confirmed, delivered and on-time orders over the recent status fact."""
-    return category_kpis(order_status_fact(_orders(spark, data_dir), since, as_of))
+    return category_kpis(order_status_fact(_orders(spark, data_dir), since, as_of or since))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

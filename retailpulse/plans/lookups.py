@@ -134,9 +134,10 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_grid_table(spark, table_path(data_dir, "sheet_grid"))
 
 
-def load_lookup(spark: SparkSession, data_dir: str, spec: LookupSpec) -> DataFrame:
-    """Refresh one lookup from ``sheet_grid`` into a table in a fresh run folder; return it."""
-    table = VersionedTable(spark, f"{new_run_folder(spark, 'lookup_' + spec.sheet)}/{spec.sheet}", spec.schema)
+def load_lookup(spark: SparkSession, data_dir: str, spec: LookupSpec, root: str | None = None) -> DataFrame:
+    """Refresh one lookup from ``sheet_grid`` into its table below ``root`` (default: a new folder);
+    return it."""
+    table = VersionedTable(spark, f"{root or new_run_folder(spark, 'lookup_' + spec.sheet)}/{spec.sheet}", spec.schema)
     refresh_lookup(_grid(spark, data_dir), spec, table)
     return table.read()
 

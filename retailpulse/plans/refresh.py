@@ -83,9 +83,14 @@ def run_refresh(
     return outcomes
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, start=None, end=None, run_date=None) -> DataFrame:
-    """Run the refresh over ``data_dir``'s feeds into a fresh run folder and report per-job
-    outcomes with the row count of each resulting table.
+def daily_refresh(
+    spark: SparkSession, data_dir: str, start=None, end=None, run_date=None, root: str | None = None
+) -> DataFrame:
+    """Run the refresh over ``data_dir``'s feeds and report per-job outcomes with the row count of
+    each resulting table.
+
+    The tables are those below ``root``, as the last run left them; the stored orders and shipments
+    of ``data_dir`` only start tables that do not exist yet.  Without ``root``, all start anew.
 
     Default: the order feed's latest load day, run on the day after it.
     """
@@ -98,7 +103,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, start=None, end=None, run_
         end = end or span[1]
     end_day = validate_range(start, end)[-1]
     run_date = validate_day(run_date) if run_date is not None else end_day + dt.timedelta(days=1)
-    run = new_run_folder(spark, "daily_refresh")
+    run = root or new_run_folder(spark, "daily_refresh")
     orders = order_table(spark, f"{run}/order_table", seed=read_order_table(spark, table_path(data_dir, "order_history")))
     shipments = shipment_table(
         spark, f"{run}/shipment_table", seed=read_shipment_table(spark, table_path(data_dir, "shipment_master"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailpulse.functions.times import validate_day
+from retailpulse.plans.facts import DEFAULT_SINCE
 from retailpulse.functions.text import clean_pincode, trim_whitespace
 from retailpulse.plans.lookups import (
     BUYER_ACCESS,
@@ -23,6 +25,7 @@ from retailpulse.plans.lookups import (
 )
 from retailpulse.sources.feeds import read_logistics_feed, read_order_feed, read_order_table, table_path
 from retailpulse.sources.grid import read_grid_table
+from retailpulse.sources.tables import query_tables
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +110,6 @@ def access_grants(grid: DataFrame, spec: LookupSpec, app_column: str) -> DataFra
     ).distinct()
 
 
-def visible_rows(orders: DataFrame, grants: DataFrame, email: str, app_column: str) -> DataFrame:
-    """The order rows one address may see: those of the apps granted to it.
-
-    Every report read on behalf of an address goes through this filter, so all of them show
-    the same rows.
-    """
-    mine = grants.where(F.col("email_address") == email.strip().lower()).select(F.col("app").alias(app_column)).distinct()
-    return orders.join(mine, app_column, "left_semi")
-
-
 def _visible_orders(spark: SparkSession, data_dir: str, spec: LookupSpec, app_lookup_column: str, app_column: str) -> DataFrame:
     grants = access_grants(_grid(spark, data_dir), spec, app_lookup_column)
     per_app = _orders(spark, data_dir).groupBy(app_column).agg(F.count(F.lit(1)).alias("rows"), _weight_sum().alias("orders"))
@@ -137,6 +130,59 @@ def buyer_visible_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _visible_orders(spark, data_dir, BUYER_ACCESS, "bapid", "buyer_np")
 
 
+def secured_status_report(
+    spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, email: str | None = None
+) -> DataFrame:
+    """Daily order status counts per category as each e-mail address may read them.
+
+    An address sees the rows of the seller apps and of the buyer apps granted to it, each row once.
+    Orders are summed per pair of apps before they meet the grants.  ``email`` limits the report to
+    one address.
+    """
+    weight = F.coalesce("no_key", F.lit(0))
+    status = F.col("network_order_status")
+    in_time = (status == "Delivered") & (F.col("updated_at") <= F.col("promised_time"))
+    sums = {
+        "confirmed": weight,
+        "delivered": F.when(status == "Delivered", weight),
+        "cancelled": F.when(status == "Cancelled", weight),
+        "in_process": F.when(status == "In Process", weight),
+        "delivered_on_time": F.when(in_time, weight),
+    }
+    recent = _orders(spark, data_dir).where(F.col("date") >= F.lit(since))
+    per_pair = recent.groupBy("seller_np", "buyer_np", "date", "category").agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in sums.items()]
+    )
+    grid = _grid(spark, data_dir)
+    seen = []
+    for spec, column, app in ((SELLER_ACCESS, "bppid", "seller_np"), (BUYER_ACCESS, "bapid", "buyer_np")):
+        grants = access_grants(grid, spec, column).withColumnRenamed("app", app)
+        if email is not None:
+            grants = grants.where(F.col("email_address") == email.strip().lower())
+        seen.append(per_pair.join(grants, app).select("email_address", *per_pair.columns))
+    visible = seen[0].union(seen[1]).distinct()
+    return visible.groupBy("email_address", "date", "category").agg(*[F.sum(n).alias(n) for n in sums])
+
+
+def seller_orders_between(
+    spark: SparkSession, data_dir: str, seller: str | None = None, first_day=DEFAULT_SINCE, last_day=None
+) -> DataFrame:
+    """One seller app's stored orders in a range of dates, by a query with named parameters.
+
+    Default: the seller app with the most rows, up to the latest date.
+    """
+    orders = _orders(spark, data_dir)
+    if seller is None:
+        counts = orders.where("seller_np IS NOT NULL").groupBy("seller_np").count()
+        top = counts.orderBy(F.desc("count"), "seller_np").first()
+        seller = top.seller_np if top else ""
+    if last_day is None:
+        last_day = orders.agg(F.max("date")).first()[0] or first_day
+    sql = "SELECT * FROM {orders} WHERE seller_np = :seller AND date BETWEEN :first_day AND :last_day"
+    params = {"seller": seller, "first_day": validate_day(first_day), "last_day": validate_day(last_day)}
+    return query_tables(spark, sql, params, orders=orders)
+
+
 def unmapped_pincodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed delivery pincodes of the order feed that the pincode lookup does not know."""
     feed = read_order_feed(spark, table_path(data_dir, "order_feed"))

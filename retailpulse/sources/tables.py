@@ -275,6 +275,10 @@ def write_table(df: DataFrame, path: str, mode: str = "append", partition_by=Non
     writer.parquet(path)
 
 
-def query_table(spark: SparkSession, sql: str, params: dict | None = None) -> DataFrame:
-    """Run SQL with named parameters (``:name``) over registered tables and views."""
-    return spark.sql(sql, args=params or {})
+def query_tables(spark: SparkSession, sql: str, params: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Run a caller's SQL over ``tables``, written as ``{name}`` in it.
+
+    Parameters are written as ``:name`` and only ever compared as data.  A query that cannot be
+    resolved raises at once.
+    """
+    return spark.sql(sql, args=params or {}, **tables)

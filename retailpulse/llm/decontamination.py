@@ -164,11 +164,19 @@ def _search(coded: DataFrame, items: Items, space: np.ndarray, cosine: float, ov
     item_rows = np.stack([space[own].sum(0) if own else np.zeros(space.shape[1]) for own in items.codes])
     item_rows = (item_rows / np.maximum(np.linalg.norm(item_rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
+    held = np.zeros((len(items.codes), len(items.vocabulary)), bool)
+    for i, own in enumerate(items.codes):
+        held[i, own] = True
+
     def check(codes: np.ndarray, place: int, item: int) -> float:
         """The share of the item found around a passage, or 0 if too little is."""
         size = len(items.codes[item])
         around = codes[max(0, place - size) : place + 2 * _STEP + size]
-        own = around[around >= 0].tolist()
+        around = around[around >= 0]
+        # no common subsequence is longer than the number of words that the item has too
+        if np.count_nonzero(held[item, around]) < min(overlap, with_answer) * size - 1e-6:
+            return 0.0
+        own = around.tolist()
         share = items.common(item, own) / size
         if share >= overlap or (share >= with_answer and set(items.answers[item]) <= set(own)):
             return share

@@ -160,24 +160,38 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
     return idf * (basis @ order.astype(np.float32))
 
 
+def _covered(codes: np.ndarray, start: np.ndarray, stop: np.ndarray, item: list[int]) -> np.ndarray:
+    """For each stretch of ``codes``, how many of the item's words occur in it."""
+    out = np.zeros(len(start), np.int64)
+    if not len(start) or not item:
+        return out
+    distinct, times = np.unique(item, return_counts=True)
+    times = np.append(times, 0).astype(np.float32)  # the last column stands for all other words
+    column = np.full(int(max(codes.max(), distinct[-1])) + 2, len(distinct), np.int32)
+    column[distinct] = np.arange(len(distinct))
+    width = int((stop - start).max())
+    rows = max(1, (1 << 19) // width)
+    for first in range(0, len(start), rows):
+        begin, end = start[first : first + rows, None], stop[first : first + rows, None]
+        index = begin + np.arange(width)
+        held = column[codes[np.minimum(index, len(codes) - 1)]]
+        held[index >= end] = len(distinct)
+        seen = np.zeros((len(begin), len(times)), np.float32)
+        seen[np.arange(len(begin))[:, None], held] = 1
+        out[first : first + rows] = seen @ times
+    return out
+
+
 def _search(coded: DataFrame, items: Items, space: np.ndarray, cosine: float, overlap: float, with_answer: float) -> DataFrame:
     item_rows = np.stack([space[own].sum(0) if own else np.zeros(space.shape[1]) for own in items.codes])
     item_rows = (item_rows / np.maximum(np.linalg.norm(item_rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
-    held = np.zeros((len(items.codes), len(items.vocabulary)), bool)
-    for i, own in enumerate(items.codes):
-        held[i, own] = True
-
-    def check(codes: np.ndarray, place: int, item: int) -> float:
-        """The share of the item found around a passage, or 0 if too little is."""
-        size = len(items.codes[item])
-        around = codes[max(0, place - size) : place + 2 * _STEP + size]
-        around = around[around >= 0]
-        # no common subsequence is longer than the number of words that the item has too
-        if np.count_nonzero(held[item, around]) < min(overlap, with_answer) * size - 1e-6:
-            return 0.0
-        own = around.tolist()
-        share = items.common(item, own) / size
+    least = min(overlap, with_answer)
+
+    def check(around: np.ndarray, item: int) -> float:
+        """The share of the item found in these words, or 0 if too little is."""
+        own = around[around >= 0].tolist()
+        share = items.common(item, own) / len(items.codes[item])
         if share >= overlap or (share >= with_answer and set(items.answers[item]) <= set(own)):
             return share
         return 0.0
@@ -187,16 +201,22 @@ def _search(coded: DataFrame, items: Items, space: np.ndarray, cosine: float, ov
             passages = Passages(batch["codes"], items.telling)
             rows = passages.times(space)
             near = (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)) @ item_rows.T
-            at, item = np.nonzero(near >= cosine)
-            doc = np.searchsorted(passages.first, at, side="right") - 1
-            best: dict[tuple[int, int], tuple] = {}
-            for d, i, p, c in zip(doc.tolist(), item.tolist(), at.tolist(), near[at, item].tolist()):
-                place = (p - int(passages.first[d])) * _STEP
-                share = check(passages.texts[d], place, i)
-                if share and (share, c) > best.get((d, i), (0,))[:2]:
-                    best[d, i] = (share, c, place)
-            ids = batch["doc_id"].to_pylist()
-            found = [(ids[d], items.ids[i], place, c, share) for (d, i), (share, c, place) in best.items()]
+            codes = np.concatenate(passages.texts)
+            ends = starts_of([len(x) for x in passages.texts])
+            found = []
+            for i, own in enumerate(items.codes):
+                at = np.flatnonzero(near[:, i] >= cosine)
+                doc = np.searchsorted(passages.first, at, side="right") - 1
+                place = (at - passages.first[doc]) * _STEP
+                start = ends[doc] + np.maximum(place - len(own), 0)
+                stop = np.minimum(ends[doc] + place + 2 * _STEP + len(own), ends[doc + 1])
+                best: dict[int, tuple] = {}
+                # no common subsequence is longer than the part of the item whose words occur there
+                for k in np.flatnonzero(_covered(codes, start, stop, own) >= least * len(own) - 1e-6).tolist():
+                    share, c = check(codes[start[k] : stop[k]], i), float(near[at[k], i])
+                    if share and (share, c) > best.get(int(doc[k]), (0,))[:2]:
+                        best[int(doc[k])] = (share, c, int(place[k]))
+                found += [(batch["doc_id"][d].as_py(), items.ids[i], at_word, c, share) for d, (share, c, at_word) in best.items()]
             names = ["doc_id", "item_id", "position", "cosine", "overlap"]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             columns = [pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.llm.archives import arc_records, convert, read_warc, with_revisits, write_warc
-from retailpulse.llm.decontamination import leaked_passages
+from retailpulse.llm.decontamination import _covered, leaked_passages
 from retailpulse.llm.mixing import MARGINS, mixed, rake
 from retailpulse.llm.repeated_passages import remove_repeats
 from retailpulse.llm.site_lines import without_site_lines
@@ -66,6 +66,16 @@ def test_leaks_and_paraphrases_are_found_and_other_texts_are_not(spark):
     assert leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_covered_words_equal_a_count_in_each_stretch():
+    random = np.random.default_rng(3)
+    codes, item = random.integers(-1, 12, 300).astype(np.int32), random.integers(0, 14, 20).tolist()
+    start = random.integers(0, 280, 60)
+    stop = np.minimum(start + random.integers(1, 40, 60), len(codes))
+    expected = [sum(word in set(codes[a:b].tolist()) for word in item) for a, b in zip(start, stop)]
+    assert _covered(codes, start, stop, item).tolist() == expected
+    assert _covered(codes, start, stop, []).tolist() == [0] * 60
+
+
 def test_top_k_equals_brute_force(spark):
     draw = random.Random(6)
     vectors = {i: [draw.uniform(-1, 1) for _ in range(8)] for i in range(60)}

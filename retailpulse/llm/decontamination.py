@@ -165,20 +165,16 @@ def _covered(codes: np.ndarray, start: np.ndarray, stop: np.ndarray, item: list[
     out = np.zeros(len(start), np.int64)
     if not len(start) or not item:
         return out
-    distinct, times = np.unique(item, return_counts=True)
-    times = np.append(times, 0).astype(np.float32)  # the last column stands for all other words
-    column = np.full(int(max(codes.max(), distinct[-1])) + 2, len(distinct), np.int32)
-    column[distinct] = np.arange(len(distinct))
     width = int((stop - start).max())
     rows = max(1, (1 << 19) // width)
-    for first in range(0, len(start), rows):
-        begin, end = start[first : first + rows, None], stop[first : first + rows, None]
-        index = begin + np.arange(width)
-        held = column[codes[np.minimum(index, len(codes) - 1)]]
-        held[index >= end] = len(distinct)
-        seen = np.zeros((len(begin), len(times)), np.float32)
-        seen[np.arange(len(begin))[:, None], held] = 1
-        out[first : first + rows] = seen @ times
+    for part in (item[i : i + 64] for i in range(0, len(item), 64)):
+        bits = np.zeros(int(max(codes.max(), *part, 0)) + 2, np.uint64)  # the last is for code -1
+        np.bitwise_or.at(bits, part, np.uint64(1) << np.arange(len(part), dtype=np.uint64))
+        for first in range(0, len(start), rows):
+            index = start[first : first + rows, None] + np.arange(width)
+            held = bits[codes[np.minimum(index, len(codes) - 1)]]
+            held[index >= stop[first : first + rows, None]] = 0
+            out[first : first + rows] += np.bitwise_count(np.bitwise_or.reduce(held, axis=1))
     return out
 
 

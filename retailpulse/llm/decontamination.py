@@ -17,7 +17,6 @@ rows; an empty benchmark, or no documents, gives an empty result; other columns
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -49,9 +48,6 @@ class Items:
         place = {w: i for i, w in enumerate(self.vocabulary)}
         self.codes = [[place[w] for w in own] for own in words]
         self.answers = [[place[w] for w in answer] or own[-4:] for own, answer in zip(self.codes, answers)]
-        common = Counter(c for own in self.codes for c in set(own))
-        #: words in over a tenth of the items say little about which item a passage resembles
-        self.telling = np.array([common[i] <= max(5, len(rows) / 10) for i in range(len(self.vocabulary))], bool)
         self.masks = []
         for own in self.codes:
             masks: dict[int, int] = {}
@@ -86,8 +82,7 @@ def _coded(docs: DataFrame, items: Items) -> DataFrame:
             known = pc.index_in(pc.utf8_trim(words.distinct, characters=_PUNCTUATION), value_set=vocabulary)
             codes = pc.fill_null(known, -1).to_numpy(zero_copy_only=False).astype(np.int32)[words.codes]
             at = starts_of(words.counts)
-            telling = starts_of((codes >= 0) & items.telling[codes]) if len(codes) else np.zeros(1, np.int64)
-            some = np.flatnonzero(np.diff(telling[at]))
+            some = np.flatnonzero(np.diff(starts_of(codes >= 0)[at]))
             own = pa.array([codes[at[i] : at[i + 1]].tobytes() for i in some], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(some)), own], names=["doc_id", "codes"])
 
@@ -98,14 +93,14 @@ class Passages:
     """The passages of some coded documents.  Each document has one step more than its words fill,
     so that a passage (two steps in a row) never reaches into the next document."""
 
-    def __init__(self, column: pa.Array, telling: np.ndarray):
+    def __init__(self, column: pa.Array):
         self.texts = [np.frombuffer(x.as_buffer(), np.int32) for x in column]
         sizes = np.array([len(x) for x in self.texts], np.int64)
         self.first = starts_of(-(-sizes // _STEP) + 1)
         codes = np.concatenate([*self.texts, np.zeros(0, np.int32)])
         own = np.arange(len(codes)) - np.repeat(starts_of(sizes)[:-1], sizes)
         step = np.repeat(self.first[:-1], sizes) + own // _STEP
-        used = (codes >= 0) & telling[codes]
+        used = codes >= 0
         self.codes, self.step = codes[used], step[used]
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
@@ -138,7 +133,7 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.zeros(shape)
             for batch in portions(batches, "codes", 2 << 20):
-                own += work(Passages(batch["codes"], items.telling))
+                own += work(Passages(batch["codes"]))
             yield parts_of(own, salts)
 
         return total(coded.select("codes").mapInArrow(add, PARTS_SCHEMA), shape, np.float64)
@@ -147,7 +142,7 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
         return np.append(np.bincount(passages.codes, minlength=words), passages.first[-1]).astype(np.float64)
 
     seen = summed(count, (words + 1,))
-    idf = np.log1p(seen[-1] / np.maximum(seen[:-1], 1)).astype(np.float32)[:, None] * items.telling[:, None]
+    idf = np.log1p(seen[-1] / np.maximum(seen[:-1], 1)).astype(np.float32)[:, None]
     start = np.random.default_rng(5).standard_normal((words, width)).astype(np.float32)
     reached = idf * summed(lambda p: p.back(p.times(idf * start), words), (words, width))
     basis = np.linalg.qr(reached)[0].astype(np.float32)
@@ -194,7 +189,7 @@ def _search(coded: DataFrame, items: Items, space: np.ndarray, cosine: float, ov
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "codes", 2 << 20):
-            passages = Passages(batch["codes"], items.telling)
+            passages = Passages(batch["codes"])
             rows = passages.times(space)
             near = (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)) @ item_rows.T
             codes = np.concatenate(passages.texts)

@@ -67,6 +67,13 @@ def test_leaks_and_paraphrases_are_found_and_other_texts_are_not(spark):
     assert leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_item_that_a_benchmark_repeats_is_found(spark):
+    item = sentences(130, 4)
+    docs = spark.createDataFrame([(1, item), (2, sentences(131, 9))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, item) for i in range(8)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_passages(docs, benchmark).collect()} == {(1, i) for i in range(8)}
+
+
 def test_covered_words_equal_a_count_in_each_stretch():
     random = np.random.default_rng(3)
     codes, item = random.integers(-1, 12, 300).astype(np.int32), random.integers(0, 14, 20).tolist()

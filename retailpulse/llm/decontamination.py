@@ -1,11 +1,16 @@
-"""Finding benchmark passages in documents by latent semantic retrieval.
+"""Finding benchmark passages in documents, rated by latent semantic similarity.
 
-Documents are cut into overlapping passages of 32 words, which are TF-IDF vectors over the words of
-the benchmark.  A randomised singular value decomposition of all passages, worked out by all
-tasks together, gives a latent space of few dimensions, in which passages are compared with the
-benchmark's items by cosine.  Candidates are then checked word by word: a document holds an item
-if the longest common subsequence covers most of it, or a good part of it including its answer
-(the item's last words, unless a column ``answer`` names it), as in a paraphrase.
+Documents are cut into overlapping passages of 32 words.  Every passage from which on enough of an
+item's words occur is checked word by word: a document holds an item if the longest common
+subsequence covers most of it, or a good part of it including its answer (the item's last words,
+unless a column ``answer`` names it), as in a paraphrase.  The words must lie within a stretch of
+twice the item's length, since common words are found in order in any longer text.  Only passages
+that cannot pass this check are left out before it.
+
+Passages are also TF-IDF vectors over the words of the benchmark.  A randomised singular value
+decomposition of all passages, worked out by all tasks together, gives a latent space of few
+dimensions.  The cosine there says how much a passage found is like the item as a whole, and
+chooses among passages that hold as much of it.
 
 Items are searched in blocks of at most ``item_block``, so that a block's vocabulary, and all that
 is sent to tasks, has a bounded size.
@@ -17,6 +22,7 @@ rows; an empty benchmark, or no documents, gives an empty result; other columns
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -71,6 +77,18 @@ class Items:
                 row = ((row + both) | (row - both)) & full
         return size - row.bit_count()
 
+    def share(self, item: int, words: np.ndarray, overlap: float, with_answer: float) -> float:
+        """The greatest share of the item found in a stretch that begins within the first step of
+        these words and is twice as long as the item, or 0 if too little is."""
+        size, most = len(self.codes[item]), 0.0
+        for first in range(0, _STEP, max(1, size // 8)):
+            own = words[first : first + 2 * size]
+            own = own[own >= 0].tolist()
+            share = self.common(item, own) / size
+            if share > most and (share >= overlap or (share >= with_answer and set(self.answers[item]) <= set(own))):
+                most = share
+        return most
+
 
 def _coded(docs: DataFrame, items: Items) -> DataFrame:
     """Documents as positions in the items' vocabulary, -1 for all other words."""
@@ -124,8 +142,9 @@ class Passages:
         return out
 
 
-def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
-    """Words' coordinates in the latent space, times their inverse passage frequencies."""
+def latent_space(coded: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Words' coordinates in the latent space, times their inverse passage frequencies, and the
+    number of times that each word occurs."""
     words, salts = len(items.vocabulary), salts_for(coded)
     width = min(_LATENT + _EXTRA, words)
 
@@ -152,7 +171,46 @@ def latent_space(coded: DataFrame, items: Items) -> np.ndarray:
         return rows.T @ rows
 
     order = np.linalg.eigh(summed(gram, (basis.shape[1],) * 2))[1][:, ::-1][:, :_LATENT]
-    return idf * (basis @ order.astype(np.float32))
+    return idf * (basis @ order.astype(np.float32)), seen[:-1]
+
+
+class Bound:
+    """Rules out passages from which on too few of an item's words occur.
+
+    A stretch that holds ``needed`` of an item's words lacks at most the rest, so it also holds some
+    of the item's rarer words, of which few occur anywhere else.  Counting these alone, once for each
+    step of a document, never gives less than what a stretch of steps holds.
+    """
+
+    def __init__(self, items: Items, seen: np.ndarray, least: float):
+        sizes = np.array([len(own) for own in items.codes], np.int64)
+        needed = np.ceil(least * sizes - 1e-6).astype(np.int64)
+        common = np.maximum(needed - 1, 0) // 2
+        self.least = np.maximum(needed - common, 1)
+        self.steps = (2 * sizes + _STEP - 2) // _STEP + 1
+        rare = [(code, i) for i, own in enumerate(items.codes) for code in sorted(own, key=lambda c: (-seen[c], c))[common[i] :]]
+        held = sorted(Counter(rare).items())
+        self.item = np.array([i for (_, i), _ in held], np.int64)
+        self.times = np.array([n for _, n in held], np.int64)
+        self.starts = starts_of(np.bincount([code for (code, _), _ in held], minlength=len(items.vocabulary)))
+
+    def near(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """(item, passage) of all that the bound leaves, in ascending order."""
+        steps, items, words = int(passages.first[-1]), len(self.least), len(self.starts) - 1
+        once = np.unique(passages.step * words + passages.codes)
+        step, code = once // words, once % words
+        uses = self.starts[code + 1] - self.starts[code]
+        entry = np.arange(int(uses.sum())) + np.repeat(self.starts[code] - starts_of(uses)[:-1], uses)
+        place = self.item[entry] * steps + np.repeat(step, uses)
+        held = np.bincount(place, self.times[entry], items * steps).reshape(items, steps)
+        end, at = np.repeat(passages.first[1:], np.diff(passages.first)), np.arange(steps)
+        found = []
+        for i in np.flatnonzero(held.any(1)).tolist():
+            total = starts_of(held[i].astype(np.int64))
+            ahead = total[np.minimum(at + self.steps[i], end)] - total[at]
+            found.append((i, np.flatnonzero((ahead >= self.least[i]) & (at < end - 1))))
+        which = np.repeat([i for i, _ in found], [len(x) for _, x in found]).astype(np.int64)
+        return which, np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
 
 
 def _covered(codes: np.ndarray, start: np.ndarray, stop: np.ndarray, item: list[int]) -> np.ndarray:
@@ -173,40 +231,36 @@ def _covered(codes: np.ndarray, start: np.ndarray, stop: np.ndarray, item: list[
     return out
 
 
-def _search(coded: DataFrame, items: Items, space: np.ndarray, cosine: float, overlap: float, with_answer: float) -> DataFrame:
+def _search(coded: DataFrame, items: Items, space: np.ndarray, seen: np.ndarray, overlap: float, with_answer: float) -> DataFrame:
     item_rows = np.stack([space[own].sum(0) if own else np.zeros(space.shape[1]) for own in items.codes])
     item_rows = (item_rows / np.maximum(np.linalg.norm(item_rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
     least = min(overlap, with_answer)
-
-    def check(around: np.ndarray, item: int) -> float:
-        """The share of the item found in these words, or 0 if too little is."""
-        own = around[around >= 0].tolist()
-        share = items.common(item, own) / len(items.codes[item])
-        if share >= overlap or (share >= with_answer and set(items.answers[item]) <= set(own)):
-            return share
-        return 0.0
+    bound = Bound(items, seen, least)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "codes", 2 << 20):
             passages = Passages(batch["codes"])
-            rows = passages.times(space)
-            near = (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)) @ item_rows.T
+            which, near = bound.near(passages)
             codes = np.concatenate(passages.texts)
             ends = starts_of([len(x) for x in passages.texts])
             found = []
-            for i, own in enumerate(items.codes):
-                at = np.flatnonzero(near[:, i] >= cosine)
+            for i in np.unique(which).tolist():
+                own, at = items.codes[i], near[which == i]
                 doc = np.searchsorted(passages.first, at, side="right") - 1
                 place = (at - passages.first[doc]) * _STEP
-                start = ends[doc] + np.maximum(place - len(own), 0)
-                stop = np.minimum(ends[doc] + place + 2 * _STEP + len(own), ends[doc + 1])
+                start = ends[doc] + place
+                stop = np.minimum(start + _STEP - 1 + 2 * len(own), ends[doc + 1])
                 best: dict[int, tuple] = {}
                 # no common subsequence is longer than the part of the item whose words occur there
                 for k in np.flatnonzero(_covered(codes, start, stop, own) >= least * len(own) - 1e-6).tolist():
-                    share, c = check(codes[start[k] : stop[k]], i), float(near[at[k], i])
-                    if share and (share, c) > best.get(int(doc[k]), (0,))[:2]:
-                        best[int(doc[k])] = (share, c, int(place[k]))
+                    share = items.share(i, codes[start[k] : stop[k]], overlap, with_answer)
+                    if share:
+                        passage = codes[start[k] : min(start[k] + 2 * _STEP, ends[doc[k] + 1])]
+                        row = space[passage[passage >= 0]].sum(0)
+                        c = float(row @ item_rows[i] / max(np.linalg.norm(row), 1e-9))
+                        if (share, c) > best.get(int(doc[k]), (0,))[:2]:
+                            best[int(doc[k])] = (share, c, int(place[k]))
                 found += [(batch["doc_id"][d].as_py(), items.ids[i], at_word, c, share) for d, (share, c, at_word) in best.items()]
             names = ["doc_id", "item_id", "position", "cosine", "overlap"]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
@@ -217,7 +271,7 @@ def _search(coded: DataFrame, items: Items, space: np.ndarray, cosine: float, ov
 
 
 def leaked_passages(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overlap: float = 0.75, with_answer: float = 0.6, item_block: int = 256
+    docs: DataFrame, benchmark: DataFrame, overlap: float = 0.75, with_answer: float = 0.6, item_block: int = 256
 ) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``position``
     (the word at which the passage begins), ``cosine`` and ``overlap`` (the share of the item)."""
@@ -230,7 +284,7 @@ def leaked_passages(
         items = Items(block)
         if any(items.codes):
             coded = stored(_coded(docs, items), "coded_documents")
-            found.append(_search(coded, items, latent_space(coded, items), cosine, overlap, with_answer))
+            found.append(_search(coded, items, *latent_space(coded, items), overlap, with_answer))
         block.clear()
 
     for row in rows.where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator():

@@ -74,6 +74,24 @@ def test_an_item_that_a_benchmark_repeats_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in leaked_passages(docs, benchmark).collect()} == {(1, i) for i in range(8)}
 
 
+def test_items_of_every_length_are_found_in_long_documents(spark):
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefghij", k=4)) for _ in range(400)]
+    usual = [1 / (i + 1) for i in range(400)]
+    items = {n: draw.choices(words, usual, k=n) for n in (10, 13, 16, 24, 40, 70, 150)}
+    texts = {i: draw.choices(words, usual, k=300) for i in range(1000, 1040)}
+    for n, item in items.items():
+        changed = [w if i % 5 else "otherwise" for i, w in enumerate(item)]
+        for copy, own in enumerate((item, item, changed)):
+            place = 95 + 7 * copy
+            texts[3 * n + copy] = texts[1000 + copy][:place] + own + texts[1000 + copy][place:]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_passages(docs, benchmark).collect()}
+    assert {(3 * n + copy, n) for n in items for copy in range(3)} <= found
+    assert not {doc for doc, item in found if item >= 16 and doc >= 1000}
+
+
 def test_covered_words_equal_a_count_in_each_stretch():
     random = np.random.default_rng(3)
     codes, item = random.integers(-1, 12, 300).astype(np.int32), random.integers(0, 14, 20).tolist()

@@ -2,6 +2,8 @@
 
 A document is the weighted set of its shingles (runs of five words), each weighing its count times
 its inverse document frequency, so that passages which many documents share count for little.
+Frequencies are counted over one document of each group of likely copies: otherwise the more copies
+a text has, the less it would weigh against their small differences.
 Consistent weighted sampling draws from each set in such a way that two documents draw the same
 with a probability equal to their weighted Jaccard similarity.  Several draws make a band, and
 documents that agree in a band are compared exactly.
@@ -52,7 +54,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = word_hashes(pc.utf8_trim(words.distinct, characters=_PUNCTUATION))[words.codes]
     at = starts_of(words.counts)
     mixed = np.zeros(len(hashes), np.uint64)
-    for j in range(WORDS):
+    for j in range(min(WORDS, len(hashes))):
         mixed[: len(hashes) - j] = mixed[: len(hashes) - j] * np.uint64(0x9E3779B97F4A7C15) + hashes[j:]
     left = np.repeat(at[1:], words.counts) - np.arange(len(hashes))
     short = np.flatnonzero((words.counts > 0) & (words.counts < WORDS))
@@ -89,7 +91,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
         yield parts_of(seen, salts)
 
     seen = total(docs.select("text").mapInArrow(count, PARTS_SCHEMA), (_COUNTERS + 1,), np.int64)
-    found, n = np.maximum(seen[:-1], 1), seen[-1]
+    found, n = np.maximum(seen[:-1], 1), max(seen[-1], 1)
     return np.log1p(n / np.maximum(found, n * _RARE)).astype(np.float32)
 
 
@@ -163,6 +165,18 @@ def _signatures(docs: DataFrame, idf) -> DataFrame:
     return rows.mapInArrow(sample, "doc_id long, digest binary, bands array<bigint>")
 
 
+def without_likely_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that agree in a band with another text, when all shingles weigh the
+    same; of each group of such texts, at least one stays."""
+    even = docs.sparkSession.sparkContext.broadcast(np.full(_COUNTERS, np.log1p(1 / _RARE), np.float32))
+    texts = _signatures(docs, even).where("bands IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
+    texts = stored(texts.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "evenly_weighted_texts")
+    entries = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    first = entries.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = entries.join(first, ["band", "key"]).where("doc_id != first").select("doc_id").distinct()
+    return docs.join(texts.select("doc_id").join(copies, "doc_id", "left_anti"), "doc_id", "left_semi")
+
+
 def compare(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     """``pairs`` (``a``, ``b``) with the weighted Jaccard ``similarity`` of their whole texts."""
 
@@ -245,7 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``class_id``, the smallest id among the texts
     that it is linked to, directly or through others, by a similarity of 0.8 or more."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    idf = docs.sparkSession.sparkContext.broadcast(rarity(docs))  # of fixed size
+    idf = docs.sparkSession.sparkContext.broadcast(rarity(stored(without_likely_copies(docs), "single_texts")))  # of fixed size
     signed = stored(_signatures(docs, idf), "signatures")
     texts = signed.where("bands IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
     texts = stored(texts.agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct_texts")

@@ -49,6 +49,18 @@ def test_classes_are_those_of_brute_force(spark, texts):
     assert found[303] == found[304] == 303
 
 
+def test_a_group_of_copies_holds_together_whatever_its_size(spark):
+    original = prose(500, 100)
+    rows = [(1, " ".join(original))]
+    for i in range(2, 62):
+        changed = list(original)
+        changed[10 + i] = f"changed{i}"
+        rows.append((i, " ".join(changed)))
+    rows += [(i, " ".join(prose(i, 100))) for i in range(1000, 1060)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 1 if i < 1000 else i for i, _ in rows}
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark, texts):
     rows = [(i, t, "x") for i, t in texts.items()]
     docs = spark.createDataFrame([*rows, (None, "no id", "x")], "doc_id long, text string, class_id string")

@@ -5,6 +5,10 @@ the target shares of the sources, of the languages and of the topics in turn, un
 hold together.  A document is kept with a probability proportional to its cell's scaling, drawn
 from a hash of its id, so that the same documents are chosen in every run.
 
+No document can be kept more than once.  Cells that would need it are kept whole, and others are
+scaled until the shares hold again.  Where that is impossible, because a value has too few tokens
+for its target, less is kept of everything: the sample has the target shares in any case.
+
 Without given targets, every margin is flattened: a value's target share is its own share to the
 power ``flatten``, made to add up to one, so that small sources and languages gain on large ones.
 
@@ -15,7 +19,9 @@ each; rows with the same id are kept or left together; an empty table gives an e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.llm.stored import stored
@@ -35,49 +41,84 @@ def tokens(text: Column) -> Column:
     return F.when(F.length(text) > 0, F.length(text) - F.length(F.translate(text, " \n", "")) + 1).otherwise(0).cast("long")
 
 
-def rake(cells: DataFrame, flatten: float = 0.7, rounds: int = 8, targets: dict[str, dict] | None = None) -> DataFrame:
+def _bounded(share: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], keep: float, rounds: int) -> tuple[np.ndarray, float]:
+    """Raked shares of which none is above ``share / keep``, and by how much a target is missed at
+    most.  ``margins`` has each cell's value, as a number, and the values' targets."""
+    most = share / keep if keep else np.full(len(share), np.inf)
+    free = share.copy()  # as it would be without the bound
+
+    def step(value: np.ndarray, target: np.ndarray) -> np.ndarray:
+        full = free >= most
+        now = np.bincount(value, np.minimum(free, most), len(target))
+        rest = target - np.bincount(value[full], most[full], len(target))
+        loose = np.bincount(value[~full], free[~full], len(target))
+        some = (rest > 0) & (loose > 0)
+        factor = np.where(some, rest / np.where(some, loose, 1), target / np.where(now > 0, now, 1))
+        return np.clip(free * factor[value], 0, 1e6)
+
+    for _ in range(rounds):
+        for value, target in margins:
+            free = step(value, target)
+    weight = np.minimum(free, most)
+    return weight, max(np.abs(np.bincount(v, weight, len(t)) - t).max() for v, t in margins)
+
+
+def rake(cells: DataFrame, flatten: float = 0.7, rounds: int = 200, targets: dict[str, dict] | None = None, keep: float = 0.0) -> DataFrame:
     """Add ``scaling`` to ``cells`` (``source``, ``lang``, ``topic``, ``n_tokens``): the calibrated
-    share of tokens over the present one.
+    share of tokens over the present one; and ``probability``, with which to keep a cell's documents
+    so that about the share ``keep`` of all tokens stays, or as much as the targets allow.
 
     ``targets`` may give shares per margin and value; values it leaves out get a share of zero.
-    There is one row per cell, whatever the number of documents, so one task rakes them all.
+    There is one row per cell, whatever the number of documents.
     """
-    everything = Window.partitionBy()
-    weight = F.col("n_tokens").cast("double") / F.greatest(F.sum("n_tokens").over(everything), F.lit(1))
-    cells = cells.coalesce(1).withColumn("share", weight).withColumn("weight", F.col("share"))
+    rows = cells.select(*MARGINS, "n_tokens").collect()
+    count = np.array([r.n_tokens for r in rows], np.float64)
+    share = count / max(count.sum(), 1)
+    margins = []
     for margin in MARGINS:
-        same = Window.partitionBy(margin)
-        if targets and margin in targets:
-            target = F.lit(0.0)
-            for value, share in targets[margin].items():
-                target = F.when(F.col(margin).eqNullSafe(F.lit(value)), float(share)).otherwise(target)
-            cells = cells.withColumn(f"{margin}_target", target)
-            continue
-        cells = cells.withColumn("own", F.sum("share").over(same))
-        # each cell carries its part of the flattened share, so that the parts add up to all
-        part = F.when(F.col("own") > 0, F.pow("own", F.lit(flatten)) * F.col("share") / F.col("own")).otherwise(0.0)
-        cells = cells.withColumn("part", part).withColumn("all_parts", F.sum("part").over(everything))
-        cells = cells.withColumn(f"{margin}_target", F.pow("own", F.lit(flatten)) / F.col("all_parts")).drop("own", "part", "all_parts")
-    for _ in range(rounds):
-        for margin in MARGINS:
-            now = F.sum("weight").over(Window.partitionBy(margin))
-            cells = cells.withColumn("now", now).withColumn(
-                "weight", F.when(F.col("now") > 0, F.col("weight") * F.col(f"{margin}_target") / F.col("now")).otherwise(0.0)
-            )
-    scaling = F.when(F.col("share") > 0, F.col("weight") / F.col("share")).otherwise(1.0)
-    return cells.select(*MARGINS, "n_tokens", scaling.alias("scaling"))
+        place = {v: i for i, v in enumerate(dict.fromkeys(r[margin] for r in rows))}
+        value = np.array([place[r[margin]] for r in rows], np.int64)
+        own = np.bincount(value, share, len(place))
+        given = (targets or {}).get(margin)
+        target = own**flatten if given is None else np.array([given.get(v, 0.0) for v in place], np.float64)
+        target = np.where(own > 0, target, 0.0)
+        margins.append((value, target / max(target.sum(), 1e-300)))
+    weight, kept = share, keep
+    if share.any():
+        weight, missed = _bounded(share, margins, 0.0, rounds)
+        if keep:
+            # targets that contradict each other are missed by as much without a bound
+            good, bad = 0.0, keep
+            bounded, more = _bounded(share, margins, keep, rounds)
+            if more > missed + 1e-3:
+                good = min(keep, float((share[share > 0] / np.maximum(weight[share > 0], 1e-300)).min()))
+                bounded = weight
+                for _ in range(12):
+                    middle = (good + bad) / 2
+                    trial, more = _bounded(share, margins, middle, rounds)
+                    if more > missed + 1e-3:
+                        bad = middle
+                    else:
+                        good, bounded = middle, trial
+                kept = good
+            weight = bounded
+    scaling = np.where(share > 0, weight / np.where(share > 0, share, 1), 1.0)
+    columns = {m: pa.array([r[m] for r in rows], pa.string()) for m in MARGINS} | {"n_tokens": pa.array(count.astype(np.int64))}
+    columns |= {"scaling": pa.array(scaling), "probability": pa.array(np.minimum(1.0, kept * scaling))}
+    return cells.sparkSession.createDataFrame(pa.table(columns))
 
 
 def mixed(docs: DataFrame, keep: float = 0.7, flatten: float = 0.7, targets: dict[str, dict] | None = None, seed: int = 17) -> DataFrame:
     """``docs`` with ``topic``, ``n_tokens``, ``probability`` and ``chosen``.
 
-    The probabilities keep about the share ``keep`` of all tokens; none is above one.
+    The probabilities keep about the share ``keep`` of all tokens, or less where the targets cannot
+    hold otherwise; none is above one.
     """
     names = [c for c in docs.columns if c not in ("topic", "n_tokens", "probability", "chosen")]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(*[F.col(f"`{c}`") for c in names], topic(text).alias("topic"), tokens(text).alias("n_tokens"))
-    cells = stored(rake(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")), flatten, targets=targets), "cells")
-    cells = cells.select(*[F.col(m).alias(_SAVED + m) for m in MARGINS], F.least(F.lit(1.0), keep * F.col("scaling")).alias("probability"))
+    cells = stored(rake(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")), flatten, targets=targets, keep=keep), "cells")
+    cells = cells.select(*[F.col(m).alias(_SAVED + m) for m in MARGINS], "probability")
     same = [F.col(m).eqNullSafe(F.col(_SAVED + m)) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     joined = rows.join(cells, same[0] & same[1] & same[2]).drop(*[_SAVED + m for m in MARGINS])

@@ -146,6 +146,21 @@ def test_raking_meets_all_margins(spark):
         assert found == pytest.approx(targets[margin], abs=1e-3)
 
 
+def test_the_expected_sample_meets_all_targets(spark):
+    sizes = {("a", "en"): 700, ("a", "de"): 40, ("b", "en"): 200, ("b", "de"): 60}
+    cells = [key for key, n in sizes.items() for _ in range(n)]
+    docs = [(i, "word " * 49 + "end", source, lang) for i, (source, lang) in enumerate(cells)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string")
+    # what can be kept: at first 0.5 with all of (b, de), then less, as there is too little German
+    for german, least, most in ((0.17, 0.499, 0.501), (0.4, 0.24, 0.251)):
+        targets = {"source": {"a": 0.6, "b": 0.4}, "lang": {"en": 1 - german, "de": german}}
+        found = mixed(docs, keep=0.5, targets=targets).groupBy("source", "lang").agg(F.sum("probability").alias("n")).collect()
+        total = sum(r.n for r in found)
+        assert least <= total / 1000 <= most
+        assert sum(r.n for r in found if r.source == "b") / total == pytest.approx(0.4, abs=2e-3)
+        assert sum(r.n for r in found if r.lang == "de") / total == pytest.approx(german, abs=2e-3)
+
+
 def test_mixing_lifts_rare_languages_and_is_repeatable(spark):
     rows = [(i, "word " * 50, "en" if i % 10 else "de", f"s{i % 3}", "x") for i in range(3000)]
     rows += [(9000, None, None, None, None), (9001, "", "en", None, "x")]

@@ -99,9 +99,10 @@ def gram_sets(texts: pa.Array, frequencies: np.ndarray) -> tuple[np.ndarray, np.
     counts, hashes = _grams(texts)
     step = frequencies[(hashes % np.uint64(2 * _COUNTERS)).astype(np.int64)].astype(np.uint64)
     grams = (step << np.uint64(58)) | (hashes >> np.uint64(6))
+    at = starts_of(counts).tolist()
+    for first, stop in zip(at, at[1:]):
+        grams[first:stop].sort()
     owner = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
     fresh = np.ones(len(grams), bool)
     fresh[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
     return np.bincount(owner[fresh], minlength=len(counts)), grams[fresh]
@@ -199,6 +200,29 @@ def _links(rows: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
     return rows.join(texts, "id").groupBy("lead", "i", "j").applyInArrow(link, "a long, b long")
 
 
+def _possible(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those ``rows`` (as for :func:`_links`) for which the other side of their task has a text of another
+    class that passes the length and suffix filters, going by ``sets`` (``id``, ``size``, ``parts``)."""
+    columns = ["lead", "i", "j", "side", "id", "class"]
+
+    def sift(table: pa.Table) -> pa.Table:
+        side, kind = table["side"].to_numpy(), table["class"].to_numpy()
+        size = table["size"].to_numpy()
+        parts = table["parts"].combine_chunks().flatten().to_numpy().reshape(-1, _PARTS).astype(np.int32)
+        right, kept = np.flatnonzero(side == 1), np.zeros(len(side), bool)
+        for row in np.flatnonzero(side == 0):
+            both = size[row] + size[right]
+            fits = (100 + PERCENT) * np.minimum(size[row], size[right]) >= PERCENT * both
+            fits &= (100 + PERCENT) * np.abs(parts[row] - parts[right]).sum(1) <= (100 - PERCENT) * both
+            fits &= kind[row] != kind[right]
+            kept[row] = fits.any()
+            kept[right[fits]] = True
+        return table.select(columns).filter(pa.array(kept))
+
+    schema = "lead long, i int, j int, side int, id long, class long"
+    return rows.join(sets, "id").select(*columns, "size", "parts").groupBy("lead", "i", "j").applyInArrow(sift, schema)
+
+
 def _blocks(n: str, grams: str):
     """Blocks for ``n`` texts with so many n-grams in all."""
     return F.greatest(F.lit(1), F.ceil(F.col(n) / _BLOCK_TEXTS), F.ceil(F.col(grams) / _BLOCK_GRAMS)).cast("int")
@@ -222,8 +246,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     sets = stored(sets.agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts")), "sets")
 
     entries = sets.select("id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "gram"))
-    leads = entries.groupBy("gram").agg(F.min(F.struct("id", "size", "place")).alias("lead"), F.count("*").alias("n"))
-    met = entries.join(leads.where("n > 1"), "gram")
+    shared = entries.groupBy("gram").agg(F.min("id").alias("lead_id"), F.count("*").alias("n")).where("n > 1")
+    met = stored(entries.join(shared.select("gram", "lead_id"), "gram"), "shared_grams")
+    leads = met.where("id = lead_id").select("gram", F.struct("id", "size", "place").alias("lead"))
+    met = met.join(leads, "gram")
     # what the shared n-gram's places leave room for: those before it, itself, and those after it
     most = F.least("place", "lead.place") + 1 + F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place")) - 1
     enough = (100 + PERCENT) * most >= PERCENT * (F.col("size") + F.col("lead.size"))
@@ -248,7 +274,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     classes = components(links)
 
     placed = members.join(classes, "id", "left").select("lead", "id", "size", F.coalesce("component", "id").alias("class"))
-    more = stored(_links(_remaining(placed), texts, frequencies), "remaining_links")
+    possible = stored(_possible(_remaining(placed), own), "possible")
+    more = stored(_links(possible, texts, frequencies), "remaining_links")
     if not more.isEmpty():
         classes = components(links.union(more))
     sets = sets.join(classes, "id", "left").select("n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))

@@ -8,18 +8,21 @@ size, in which rare n-grams cancel each other out, tells frequent ones from the
 Texts that share a prefix n-gram meet through the smallest id among them, their lead, and all
 n-grams with one lead make one group.  Then
 
-1. each member is compared with its lead, unless its number of n-grams (length filter), the places of the
-   shared one (positional filter) or the numbers of n-grams in each of 32 parts of the hash range
-   (suffix filter) show that it is too different;
+1. each member is compared with its lead;
 2. members that these links leave in different classes are compared with each other.
 
+Before texts are read, pairs go that differ too much in their number of n-grams (length filter), in the
+places of the shared one (positional filter), or in bitmaps that tell for each part of the hash range
+whether a set has an odd number of n-grams there (suffix filter): two bitmaps differ in no more places
+than their sets have n-grams that the other lacks.
+
 So a group of copies costs as much as it has members, no two texts that could be similar are passed
 over, and a pair that has been compared with a lead is not compared again.  Large groups are dealt
 into blocks that meet two at a time, which bounds each task by texts and by n-grams.
 
 Edge cases: a text of one to four words is one n-gram; a text that is NULL or without words has none
 and is linked with nothing; a NULL ``doc_id`` is its own (NULL) class; rows with equal sets share a
-class; an empty table gives an empty result; other columns are not looked at.
+class, and rows that repeat an id are taken to repeat its text; an empty table gives an empty result; other columns are not looked at.
 """
 
 from __future__ import annotations
@@ -42,7 +45,6 @@ WORDS = 5
 PERCENT = 80
 
 _COUNTERS = 1 << 20
-_PARTS = 32
 _BLOCK_TEXTS, _BLOCK_GRAMS = 512, 1 << 19
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,6 +115,20 @@ def _prefix(size):
     return size - (PERCENT * size + 99) // 100 + 1
 
 
+def _bitmaps(counts: np.ndarray, grams: np.ndarray) -> list[bytes]:
+    """Per set, one bit for each part of the hash range: whether it has an odd number of n-grams there.
+
+    There are at least four parts per n-gram, and a power of two of them, so that folding the longer
+    of two bitmaps makes it comparable with the shorter.
+    """
+    sizes = 64 << np.ceil(np.log2(np.maximum(counts / 16, 1))).astype(np.int64)
+    at = starts_of(sizes)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = at[owner] + (grams & (sizes[owner] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(place, minlength=at[-1]) & 1).astype(np.uint8)).tobytes()
+    return [bits[first:stop] for first, stop in zip((at[:-1] // 8).tolist(), (at[1:] // 8).tolist())]
+
+
 def _signed(docs: DataFrame, frequencies) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -125,8 +141,6 @@ def _signed(docs: DataFrame, frequencies) -> DataFrame:
                 mixed = (grams ^ (grams >> np.uint64(29))) * _MIX
                 digest[some, 0] = np.add.reduceat(grams, at[some])
                 digest[some, 1] = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), at[some])
-            parts = np.bincount(owner * _PARTS + (grams % np.uint64(_PARTS)).astype(np.int64), minlength=len(counts) * _PARTS)
-            parts = np.minimum(parts, (1 << 15) - 1).astype(np.int16)
             first = np.arange(len(grams)) - at[owner] < _prefix(counts)[owner]
             edges = starts_of(np.where(counts > 0, _prefix(counts), 0))
             columns = [
@@ -134,12 +148,11 @@ def _signed(docs: DataFrame, frequencies) -> DataFrame:
                 pa.array(counts.astype(np.int64)),
                 pa.array([x.tobytes() for x in digest], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(grams[first].view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, parts.size + 1, _PARTS), pa.int32()), pa.array(parts)),
+                pa.array(_bitmaps(counts, grams), pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "prefix", "parts"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "prefix", "bits"])
 
-    schema = "doc_id long, n_shingles long, digest binary, prefix array<bigint>, parts array<smallint>"
-    return docs.mapInArrow(sign, schema)
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, prefix array<bigint>, bits binary")
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -200,27 +213,41 @@ def _links(rows: DataFrame, texts: DataFrame, frequencies) -> DataFrame:
     return rows.join(texts, "id").groupBy("lead", "i", "j").applyInArrow(link, "a long, b long")
 
 
+def _differences(row: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many places a bitmap differs from others, which are all as long, or half or twice so."""
+    if len(row) > others.shape[1]:
+        row = row[: len(row) // 2] ^ row[len(row) // 2 :]
+    elif len(row) < others.shape[1]:
+        others = others[:, : len(row)] ^ others[:, len(row) :]
+    return np.bitwise_count(others ^ row).sum(1, dtype=np.int64)
+
+
 def _possible(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Those ``rows`` (as for :func:`_links`) for which the other side of their task has a text of another
-    class that passes the length and suffix filters, going by ``sets`` (``id``, ``size``, ``parts``)."""
+    class that passes the length and suffix filters, going by ``sets`` (``id``, ``size``, ``bits``)."""
     columns = ["lead", "i", "j", "side", "id", "class"]
 
     def sift(table: pa.Table) -> pa.Table:
-        side, kind = table["side"].to_numpy(), table["class"].to_numpy()
-        size = table["size"].to_numpy()
-        parts = table["parts"].combine_chunks().flatten().to_numpy().reshape(-1, _PARTS).astype(np.int32)
-        right, kept = np.flatnonzero(side == 1), np.zeros(len(side), bool)
-        for row in np.flatnonzero(side == 0):
-            both = size[row] + size[right]
-            fits = (100 + PERCENT) * np.minimum(size[row], size[right]) >= PERCENT * both
-            fits &= (100 + PERCENT) * np.abs(parts[row] - parts[right]).sum(1) <= (100 - PERCENT) * both
-            fits &= kind[row] != kind[right]
-            kept[row] = fits.any()
-            kept[right[fits]] = True
+        side, kind, size = (table[c].to_numpy() for c in ("side", "class", "size"))
+        bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bits"].combine_chunks()]
+        lengths = np.array([len(x) for x in bits])
+        left, right, kept = np.flatnonzero(side == 0), np.flatnonzero(side == 1), np.zeros(len(side), bool)
+        for length in np.unique(lengths[right]):
+            some = right[lengths[right] == length]
+            others = np.stack([bits[i] for i in some])
+            for row in left[(lengths[left] <= 2 * length) & (length <= 2 * lengths[left])]:
+                both = size[row] + size[some]
+                fits = (100 + PERCENT) * np.minimum(size[row], size[some]) >= PERCENT * both
+                fits &= kind[row] != kind[some]
+                if fits.any():
+                    apart = _differences(bits[row], others[fits])
+                    fits[fits] = (100 + PERCENT) * apart <= (100 - PERCENT) * both[fits]
+                    kept[row] |= fits.any()
+                    kept[some[fits]] = True
         return table.select(columns).filter(pa.array(kept))
 
     schema = "lead long, i int, j int, side int, id long, class long"
-    return rows.join(sets, "id").select(*columns, "size", "parts").groupBy("lead", "i", "j").applyInArrow(sift, schema)
+    return rows.join(sets, "id").select(*columns, "size", "bits").groupBy("lead", "i", "j").applyInArrow(sift, schema)
 
 
 def _blocks(n: str, grams: str):
@@ -242,45 +269,50 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     frequencies = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs))  # of fixed size
     signed = stored(_signed(docs, frequencies), "prefixes")
-    sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "digest")
-    sets = stored(sets.agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts")), "sets")
-
-    entries = sets.select("id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "gram"))
+    same = ["n_shingles", "digest"]
+    usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    owners = usable.select("doc_id", *same).join(usable.groupBy(*same).agg(F.min("doc_id").alias("id")), same)
+    owners = stored(owners.select("doc_id", "n_shingles", "id").distinct(), "owners")
+    copies = owners.where("doc_id != id").select("doc_id", "n_shingles")
+    sets = usable.join(copies, ["doc_id", "n_shingles"], "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "size"})
+
+    entries = sets.select("id", "size", F.posexplode("prefix").alias("place", "gram"))
     shared = entries.groupBy("gram").agg(F.min("id").alias("lead_id"), F.count("*").alias("n")).where("n > 1")
     met = stored(entries.join(shared.select("gram", "lead_id"), "gram"), "shared_grams")
     leads = met.where("id = lead_id").select("gram", F.struct("id", "size", "place").alias("lead"))
     met = met.join(leads, "gram")
     # what the shared n-gram's places leave room for: those before it, itself, and those after it
-    most = F.least("place", "lead.place") + 1 + F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place")) - 1
+    most = F.least("place", "lead.place") + F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place"))
     enough = (100 + PERCENT) * most >= PERCENT * (F.col("size") + F.col("lead.size"))
-    fits = 100 * F.least("size", "lead.size") >= PERCENT * F.greatest("size", "lead.size")
-    members = met.groupBy(F.col("lead.id").alias("lead"), "id").agg(F.first("size").alias("size"), F.min(enough & fits).alias("close"))
+    members = met.groupBy(F.col("lead.id").alias("lead"), "id").agg(F.first("size").alias("size"), F.min(enough).alias("close"))
     members = stored(members, "members")
+    wanted = members.select("id").distinct()
+    bitmaps = stored(sets.select("id", "size", "bits").join(wanted, "id", "left_semi"), "bitmaps")
 
-    own = sets.select("id", F.col("n_shingles").alias("size"), "parts")
-    pairs = members.where("close AND id != lead").select("lead", "id").join(own, "id")
-    pairs = pairs.join(own.select(F.col("id").alias("lead"), F.col("size").alias("lead_size"), F.col("parts").alias("lead_parts")), "lead")
-    apart = F.aggregate(F.zip_with("parts", "lead_parts", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
-    pairs = pairs.where((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("size") + F.col("lead_size")))
-    pairs = stored(pairs.select("lead", "id", "size", "lead_size"), "pairs")
-
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), "texts")
-    blocks = pairs.groupBy("lead").agg(F.count("*").alias("n"), F.sum("size").alias("grams"), F.first("lead_size").alias("lead_size"))
-    blocks = blocks.select("lead", _blocks("n", "grams").alias("blocks"))
-    right = pairs.join(blocks, "lead").select("lead", F.lit(0).alias("i"), _own("blocks").alias("j"), F.lit(1).alias("side"), "id")
-    left = blocks.select("lead", F.lit(0).alias("i"), _every("blocks").alias("j"), F.lit(0).alias("side"), F.col("lead").alias("id"))
-    links = stored(_links(left.union(right).withColumn("class", F.col("id")), texts, frequencies), "links")
-    classes = components(links)
+    def links(rows: DataFrame) -> DataFrame:
+        possible = stored(_possible(rows, bitmaps), "possible")
+        texts = docs.withColumnRenamed("doc_id", "id").join(possible.select("id").distinct(), "id", "left_semi")
+        return stored(_links(possible, texts, frequencies), "links")
 
+    first = links(_with_leads(members))
+    classes = components(first)
     placed = members.join(classes, "id", "left").select("lead", "id", "size", F.coalesce("component", "id").alias("class"))
-    possible = stored(_possible(_remaining(placed), own), "possible")
-    more = stored(_links(possible, texts, frequencies), "remaining_links")
+    more = links(_remaining(placed))
     if not more.isEmpty():
-        classes = components(links.union(more))
-    sets = sets.join(classes, "id", "left").select("n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
-    own_class = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
-    return signed.join(sets, ["n_shingles", "digest"], "left").select("doc_id", "n_shingles", own_class.alias("component_id"))
+        classes = components(first.union(more))
+    found = owners.join(classes, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    rows = signed.select("doc_id", "n_shingles").join(found, ["doc_id", "n_shingles"], "left")
+    return rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _with_leads(members: DataFrame) -> DataFrame:
+    """The comparisons of each group's lead with those members that are ``close`` enough to it."""
+    others = members.where("close AND id != lead")
+    blocks = others.groupBy("lead").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
+    blocks = blocks.select("lead", _blocks("n", "grams").alias("blocks"))
+    left = blocks.select("lead", F.lit(0).alias("i"), _every("blocks").alias("j"), F.lit(0).alias("side"), F.col("lead").alias("id"))
+    right = others.join(blocks, "lead").select("lead", F.lit(0).alias("i"), _own("blocks").alias("j"), F.lit(1).alias("side"), "id")
+    return left.union(right).withColumn("class", F.col("id"))
 
 
 def _remaining(placed: DataFrame) -> DataFrame:

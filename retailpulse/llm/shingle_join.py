@@ -278,7 +278,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     entries = sets.select("id", "size", F.posexplode("prefix").alias("place", "gram"))
     shared = entries.groupBy("gram").agg(F.min("id").alias("lead_id"), F.count("*").alias("n")).where("n > 1")
-    met = stored(entries.join(shared.select("gram", "lead_id"), "gram"), "shared_grams")
+    # shared n-grams grow with the input, so they are not worth a broadcast at any size
+    met = stored(entries.join(shared.select("gram", "lead_id").hint("merge"), "gram"), "shared_grams")
     leads = met.where("id = lead_id").select("gram", F.struct("id", "size", "place").alias("lead"))
     met = met.join(leads, "gram")
     # what the shared n-gram's places leave room for: those before it, itself, and those after it

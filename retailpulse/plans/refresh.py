@@ -58,17 +58,22 @@ def run_refresh(
 
     # onto a stored table, only the date partitions the days change are rewritten
     def load_orders():
-        scoped = orders.current() is not None
-        result, skipped, dates = backfill_orders(orders.read(), order_feed, s, e, run_date, scoped=scoped)
+        base = orders.current()
+        scoped = base is not None
+        result, skipped, dates = backfill_orders(orders.read(base), order_feed, s, e, run_date, scoped=scoped)
         skipped_days = sorted(r[0].isoformat() for r in skipped.collect())
-        version = orders.write_partitions(result, dates) if scoped else orders.write(result)
+        if scoped:
+            version = orders.write_partitions(result, dates, base=base, unless_newer=True)
+        else:
+            version = orders.write(result, base=base)
         return version, "skipped days: " + (", ".join(skipped_days) or "none")
 
     def load_logistics():
-        if shipments.current() is None:
-            return shipments.write(backfill_logistics(shipments.read(), logistics_feed, s, e)), ""
-        result, dates = backfill_logistics(shipments.read(), logistics_feed, s, e, scoped=True)
-        return shipments.write_partitions(result, dates), ""
+        base = shipments.current()
+        if base is None:
+            return shipments.write(backfill_logistics(shipments.read(), logistics_feed, s, e), base=base), ""
+        result, dates = backfill_logistics(shipments.read(base), logistics_feed, s, e, scoped=True)
+        return shipments.write_partitions(result, dates, base=base, unless_newer=True), ""
 
     attempt("order_load", load_orders)
     attempt("logistics_load", load_logistics)

@@ -1,7 +1,7 @@
 """Versioned Parquet tables with atomic replacement.
 
-A table is a folder of versions ``v=000001``, ``v=000002``, ...  A version is committed once
-Spark's output committer has written its ``_SUCCESS`` marker, so a failed or interrupted write
+A table is a folder of versions ``v=000001``, ``v=000002``, ...  A version is committed once its
+data is complete and its ``_SUCCESS`` marker is written, so a failed or interrupted write
 never becomes visible: readers always see the newest committed version.  Replacing a table
 (truncate-and-load, delete-then-insert, upsert) therefore means writing a new version, and the
 previous version stays intact until the new one is complete.
@@ -27,6 +27,8 @@ from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v="
 _INHERITED = "_inherited"
+# Spark leaves the commit marker to the table, which looks for newer versions first
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # the folder name Spark gives the partition of NULL values
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -65,6 +67,14 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace_root(spark)}/retailpulse/{job}/{uuid.uuid4().hex}"
 
 
+class OutdatedBaseError(RuntimeError):
+    """Another writer has committed a version since the one that a write builds on."""
+
+
+#: no base given: the write does not build on an earlier version
+_ANY = (-1, "")
+
+
 class VersionedTable:
     """A table stored as a series of immutable Parquet versions under ``root``."""
 
@@ -186,11 +196,19 @@ class VersionedTable:
         if not self.exists() and self.seed is None:
             self.write(self.spark.createDataFrame([], self.schema))
 
-    def write(self, df: DataFrame, tag: str = "") -> tuple[int, str]:
+    def _commit(self, number: int, tag: str, base: tuple[int, str] | None) -> None:
+        """Make a written version visible, unless the table has moved on from ``base``."""
+        if base != _ANY and self.current() != base:
+            raise OutdatedBaseError(f"{self.root} has a newer version than {base}, which this write builds on")
+        fs, marker = _fs(self.spark, f"{self._path(number, tag)}/_SUCCESS")
+        fs.create(marker, False).close()
+
+    def write(self, df: DataFrame, tag: str = "", base: tuple[int, str] | None = _ANY) -> tuple[int, str]:
         """Commit ``df`` as the next version and return it.
 
-        Columns are selected by name and cast to the table schema.  The write fails, leaving the
-        table as it was, when another writer has taken the same version number.
+        Columns are selected by name and cast to the table schema.  A caller that has changed what
+        it read passes the version as ``base`` (None: there was none); if another writer has committed
+        since, the table stays as that one left it and :class:`OutdatedBaseError` is raised.
         """
         number = self._next_number()
         aligned = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
@@ -198,14 +216,20 @@ class VersionedTable:
             # rows of one folder go to few tasks (few files per folder); adaptive execution
             # splits a folder holding a large share of the rows and merges small ones
             aligned = aligned.hint("rebalance", *self.partition_by)
-        writer = aligned.write.mode("errorifexists")
+        writer = aligned.write.mode("errorifexists").option(_MARKER_OPTION, "false")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._path(number, tag))
+        self._commit(number, tag, base)
         return number, tag
 
     def write_partitions(
-        self, df: DataFrame, replaced: Iterable, tag: str = "", base: tuple[int, str] | None = None
+        self,
+        df: DataFrame,
+        replaced: Iterable,
+        tag: str = "",
+        base: tuple[int, str] | None = None,
+        unless_newer: bool = False,
     ) -> tuple[int, str]:
         """Commit ``df`` as the new content of the partitions ``replaced`` and keep the others.
 
@@ -213,7 +237,8 @@ class VersionedTable:
         for the NULL partition), compared by their text; every row of ``df`` must fall in one of
         them.  A replaced partition with no rows in ``df`` is left out of the new version.  The
         other partitions are those of ``base`` (default: the newest version); their folders are
-        listed, not copied.
+        listed, not copied.  With ``unless_newer``, a version committed after ``base`` makes the write
+        fail with :class:`OutdatedBaseError`.
         """
         if len(self.partition_by) != 1:
             raise ValueError("partial versions need a table partitioned by exactly one column")
@@ -244,7 +269,9 @@ class VersionedTable:
         aligned = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
         aligned = aligned.hint("rebalance", column)
         # the folder already holds the manifest; the commit marker is written after the data
-        aligned.write.mode("append").partitionBy(column).parquet(self._path(number, tag))
+        writer = aligned.write.mode("append").option(_MARKER_OPTION, "false")
+        writer.partitionBy(column).parquet(self._path(number, tag))
+        self._commit(number, tag, base if unless_newer else _ANY)
         return number, tag
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from retailpulse.functions.times import validate_day
 from retailpulse.operators import merge
-from retailpulse.plans import order_loads, reports
-from retailpulse.schemas import ORDER_TABLE_SCHEMA
-from retailpulse.sources.tables import VersionedTable, materialize
-from tests.helpers import item, order_feed
+from retailpulse.plans import logistics, order_loads, reports
+from retailpulse.plans.day_stages import staged_days
+from retailpulse.schemas import ORDER_TABLE_SCHEMA, SHIPMENT_TABLE_SCHEMA
+from retailpulse.sources.tables import OutdatedBaseError, VersionedTable, materialize
+from tests.helpers import item, logistics_feed, order_feed
 
 
 def stored_order(**kw) -> tuple:
@@ -84,6 +85,67 @@ def test_a_backfill_does_not_reuse_the_stage_of_other_days(spark, data, tmp_path
     assert {r.network_order_id for r in found.collect()} == {"o", "o1", "o2"}
 
 
+def test_a_repeated_backfill_takes_in_rows_that_came_since(spark, data, tmp_path):
+    root, run, days = f"{tmp_path}/tables", dt.date(2025, 9, 30), ("2025-09-24", "2025-09-25")
+    order_loads.order_backfill(spark, data, *days, run, root=root)
+    late = [item(network_order_id="late", row_updated_at="2025-09-24T23:00:00"), item(row_updated_at="2025-09-24T22:00:00", seller_name="New")]
+    order_feed(spark, late).write.mode("append").parquet(f"{data}/order_feed.parquet")
+    again = order_loads.order_backfill(spark, data, *days, run, root=root)
+    fresh = order_loads.order_backfill(spark, data, *days, run)
+    assert sorted(map(str, again.collect())) == sorted(map(str, fresh.collect()))
+    assert again.where("network_order_id = 'late'").count() == 1
+
+
+def test_a_stopped_stage_goes_on_from_its_first_unfinished_day(spark, tmp_path):
+    rows = spark.createDataFrame([(f"2025-09-0{d}", n) for d in range(1, 8) for n in range(d)], "day string, n int")
+    day, built = F.to_date("day"), []
+
+    def build(part, first, last, broken=None):
+        if not part.isEmpty():
+            built.append((first.day, last.day))
+        lost = F.raise_error(F.lit("lost")).cast("int")
+        n = F.when(day == F.lit(broken), lost).otherwise(F.col("n")) if broken else F.col("n")
+        return part.select(day.alias("load_day"), n.alias("n"))
+
+    with pytest.raises(Exception, match="lost"):
+        staged_days(lambda *a: build(*a, broken=dt.date(2025, 9, 5)), rows, day, f"{tmp_path}/days", days_per_step=2)
+    assert built == [(1, 2), (3, 4), (5, 6)]
+    built.clear()
+    found = staged_days(build, rows, day, f"{tmp_path}/days", days_per_step=2)
+    assert built == [(5, 6), (7, 7)]
+    assert sorted(map(tuple, found.collect())) == [(dt.date(2025, 9, d), n) for d in range(1, 8) for n in range(d)]
+    built.clear()
+    changed = rows.where("day != '2025-09-03' OR n > 0")
+    assert staged_days(build, changed, day, f"{tmp_path}/days").count() == 27 and built == [(3, 3)]
+    assert staged_days(build, rows.limit(0), day, f"{tmp_path}/days").count() == 0
+
+
+def test_shipment_backfills_build_on_their_table(spark, tmp_path):
+    shipment = {"bap_id": "s", "bpp_id": "l", "order_id": "1", "transaction_id": "t", "order_created_at": "2025-09-24T08:00:00"}
+    rows = [{**shipment, "row_updated_at": "2025-09-24T09:00:00"}, {**shipment, "order_id": "2", "row_updated_at": "2025-09-25T09:00:00"}]
+    logistics_feed(spark, rows).write.parquet(f"{tmp_path}/logistics_feed.parquet")
+    spark.createDataFrame([], SHIPMENT_TABLE_SCHEMA).write.parquet(f"{tmp_path}/shipment_master.parquet")
+    for day, expected in (("2025-09-24", {"1"}), ("2025-09-25", {"1", "2"}), ("2025-09-25", {"1", "2"})):
+        found = logistics.logistics_backfill(spark, str(tmp_path), day, day, root=f"{tmp_path}/tables").collect()
+        assert len(found) == len(expected) and {r.order_id for r in found} == expected
+
+
+def test_a_writer_whose_base_is_outdated_is_refused(spark, tmp_path):
+    schema = "id long, day string"
+    table = VersionedTable(spark, f"{tmp_path}/t", spark.createDataFrame([], schema).schema, partition_by=("day",))
+    base = table.write(spark.createDataFrame([(1, "a"), (2, "b")], schema), base=None)
+    first = table.read(base).union(spark.createDataFrame([(3, "a")], schema))
+    second = table.read(base).union(spark.createDataFrame([(4, "b")], schema))
+    newest = table.write(first, base=base)
+    with pytest.raises(OutdatedBaseError):
+        table.write(second, base=base)
+    with pytest.raises(OutdatedBaseError):
+        table.write_partitions(second.where("day = 'b'"), ["b"], base=base, unless_newer=True)
+    assert table.current() == newest and {r.id for r in table.read().collect()} == {1, 2, 3}
+    table.write_partitions(second.where("day = 'b'"), ["b"], base=newest, unless_newer=True)
+    assert {r.id for r in table.read().collect()} == {1, 2, 3, 4}
+
+
 def test_members_are_added_once(spark, data, tmp_path):
     root = f"{tmp_path}/members"
     first = order_loads.append_order_members(spark, data, "2025-09-25", root=root).collect()

@@ -7,6 +7,8 @@ back to a shuffle join beyond it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,14 @@ from retailpulse.plans.lookups import (
     lookup_by,
     lookup_rows,
 )
-from retailpulse.sources.feeds import read_logistics_feed, read_order_feed, read_order_table, table_path
+from retailpulse.schemas import ORDER_TABLE_COLUMNS
+from retailpulse.sources.feeds import (
+    order_rows_limited,
+    read_logistics_feed,
+    read_order_feed,
+    read_order_table,
+    table_path,
+)
 from retailpulse.sources.grid import read_grid_table
 from retailpulse.sources.tables import query_tables
 
@@ -110,6 +119,25 @@ def access_grants(grid: DataFrame, spec: LookupSpec, app_column: str) -> DataFra
     ).distinct()
 
 
+def run_as(email: str, report: Callable[..., DataFrame], spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
+    """``report(spark, data_dir, ...)`` over the order rows that an e-mail address may see: those of the
+    seller apps and of the buyer apps granted to it.  An address without grants sees none.
+
+    Any report on stored orders can be run this way; jobs that write tables must not be.
+    """
+    grid = _grid(spark, data_dir)
+
+    def visible(orders: DataFrame) -> DataFrame:
+        for spec, column, app in ((SELLER_ACCESS, "bppid", "seller_np"), (BUYER_ACCESS, "bapid", "buyer_np")):
+            grants = access_grants(grid, spec, column).where(F.col("email_address") == email.strip().lower())
+            orders = orders.join(grants.select(F.col("app").alias(app), F.lit(True).alias(f"_{app}")), app, "left")
+        seen = orders.where("_seller_np OR _buyer_np")
+        return seen.select(*ORDER_TABLE_COLUMNS)
+
+    with order_rows_limited(visible):
+        return report(spark, data_dir, **arguments)
+
+
 def _visible_orders(spark: SparkSession, data_dir: str, spec: LookupSpec, app_lookup_column: str, app_column: str) -> DataFrame:
     grants = access_grants(_grid(spark, data_dir), spec, app_lookup_column)
     per_app = _orders(spark, data_dir).groupBy(app_column).agg(F.count(F.lit(1)).alias("rows"), _weight_sum().alias("orders"))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +34,23 @@ def read_logistics_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOGISTICS_FEED_SCHEMA).parquet(path)
 
 
+_order_policy: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("order_policy", default=None)
+
+
+@contextmanager
+def order_rows_limited(policy: Callable[[DataFrame], DataFrame]) -> Iterator[None]:
+    """Everything that reads the stored order table in this block gets ``policy(orders)`` instead of all rows."""
+    token = _order_policy.set(policy)
+    try:
+        yield
+    finally:
+        _order_policy.reset(token)
+
+
 def read_order_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ORDER_TABLE_SCHEMA).parquet(path)
+    """The stored order table, or the part of it that :func:`order_rows_limited` lets through."""
+    orders, policy = spark.read.schema(ORDER_TABLE_SCHEMA).parquet(path), _order_policy.get()
+    return policy(orders) if policy else orders
 
 
 def read_shipment_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,11 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse.functions.times import validate_day
 from retailpulse.operators import merge
-from retailpulse.plans import logistics, order_loads, reports
+from retailpulse.plans import facts, logistics, order_loads, reports
 from retailpulse.plans.day_stages import staged_days
 from retailpulse.schemas import ORDER_TABLE_SCHEMA, SHIPMENT_TABLE_SCHEMA
 from retailpulse.sources.tables import OutdatedBaseError, VersionedTable, materialize
@@ -191,3 +192,35 @@ def test_addresses_see_granted_rows_once(spark, tmp_path):
         ("c@x.example", day, None, 1, 0, 0, 0, 0),
     }
     assert {r.email_address for r in reports.secured_status_report(spark, str(tmp_path), email="C@X.example ").collect()} == {"c@x.example"}
+
+
+def test_all_reports_of_an_address_cover_the_same_rows(spark, tmp_path):
+    done = {"network_order_status": "Delivered", "category": "x", "updated_at": dt.datetime(2025, 9, 2)}
+    rows = [stored_order(**done), stored_order(seller_np="s2", **done), stored_order(seller_np="s2", buyer_np="b2", **done)]
+    rows += [stored_order(seller_np=None, buyer_np=None, **done), stored_order(buyer_np="b2", **done)]
+    spark.createDataFrame(rows, ORDER_TABLE_SCHEMA).write.parquet(f"{tmp_path}/order_history.parquet")
+    grid = [
+        ("seller_access", 0, ["BPP ID", "Email Address"]),
+        ("seller_access", 1, ["seller", "a@x.example"]),
+        ("buyer_access", 0, ["BAP ID", "Email Address"]),
+        ("buyer_access", 1, ["buyer", "A@x.example "]),
+        ("buyer_access", 2, ["buyer", "a@x.example"]),
+        ("seller_master", 0, ["Seller NP Name", "SNP Mask"]),
+    ]
+    spark.createDataFrame(grid, "sheet string, row_no long, cells array<string>").write.parquet(f"{tmp_path}/sheet_grid.parquet")
+    data = str(tmp_path)
+
+    def counts(email=None) -> list[int]:
+        def run(report) -> DataFrame:
+            return reports.run_as(email, report, spark, data) if email else report(spark, data)
+
+        return [
+            run(facts.order_status_fact_rows).count(),
+            sum(r.confirmed for r in run(facts.category_delivery_kpis).collect()),
+            sum(r.confirmed for r in run(facts.seller_scorecard).collect()),
+            sum(r.orders for r in run(reports.orders_by_seller_mask).collect()),
+        ]
+
+    assert counts("a@X.example") == [3] * 4
+    assert counts("nobody@x.example") == [0] * 4
+    assert counts() == [5] * 4

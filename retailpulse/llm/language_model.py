@@ -3,12 +3,16 @@
 A word's probability has two factors: that of its class given the words before it, and its share
 of its class.  The classes come from spelling alone (short words by the whole word, longer ones
 by their last letters), so that they need no table.  The class factor is a softmax over summed
-weights of hashed features: the class of the last word, that of the word before it (a skip
-feature), and both together.  Its weights are trained by gradient steps that all tasks add up,
-and texts are scored in numpy batches that touch only the contexts they hold.
+weights of hashed features: the word before, the one before that (a skip feature), and both together.
+
+Training starts from what each preceding word says by itself, which is counted, and then takes gradient
+steps over all training tokens: every task adds up how often it expects each class after each
+feature, and the weights move towards what was found.  Weights, counts and gradients have a fixed
+size; the table of words grows with the corpus.  Texts are scored in numpy batches that touch only the
+features they hold.
 
 A token is a word, or the end that every text has.  The model is compared with a smoothed table of
-word counts, ``base_score``.
+word counts, ``base_score``; without any context, both give the same.
 
 Edge cases: a NULL or empty text is one end token; words never seen in training share the room
 that smoothing leaves in their class; repeated rows are scored, and learned from, as often as
@@ -29,12 +33,17 @@ from pyspark.sql import functions as F
 
 from retailpulse.llm.language import held_out
 from retailpulse.llm.stored import stored
+from retailpulse.llm.sums import PARTS_SCHEMA, parts_of, salts_for, total
 from retailpulse.llm.words import portions, split_words, starts_of
 
 SHORT, ENDINGS = 32, 32
 END = SHORT + ENDINGS
 CLASSES = END + 1
-_SLOTS = 1 << 13
+_STEPS = 3
+#: weights for the word before, the one before that, and both; the end is in slot 0 of each
+_FEATURES = (1 << 12, 1 << 11, 1 << 11)
+#: as many tokens as it takes for a feature to weigh as much as none
+_PRIOR = 200.0
 
 _BLOCKS = (
     "block long, doc_ids array<bigint>, held array<boolean>, counts array<bigint>, codes binary,"
@@ -50,6 +59,11 @@ def word_class(word: Column) -> Column:
     return F.when(short, by_word).otherwise(by_ending).cast("int")
 
 
+def word_slot(word: Column) -> Column:
+    """The place of a word's own weights."""
+    return (F.pmod(F.xxhash64(word), F.lit(_FEATURES[0] - 1)) + 1).cast("int")
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of some thousand documents as word codes, each with rows for its distinct words and
     how often its training documents use them."""
@@ -90,7 +104,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(code, _BLOCKS)
 
 
-_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, inside double, classes binary"
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, inside double, classes binary, slots binary"
+
+
+def _room(classes: dict[int, tuple[int, int]]) -> np.ndarray:
+    """Smoothed tokens per class; all classes together have one more word that was never seen."""
+    size = np.array([classes.get(k, (0, 0)) for k in range(CLASSES)], np.float64)
+    return size[:, 0] + 0.5 * size[:, 1] + 0.5 / CLASSES
 
 
 def _with_counts(blocks: DataFrame, words: DataFrame, n: int, v: int, classes: dict[int, tuple[int, int]]) -> DataFrame:
@@ -99,16 +119,15 @@ def _with_counts(blocks: DataFrame, words: DataFrame, n: int, v: int, classes: d
     ``words`` has the training count and class of every distinct word of each block; ``classes``
     has the tokens and distinct words of each class.
     """
-    size = np.array([classes.get(k, (0, 0)) for k in range(CLASSES)], np.float64)
-    room = np.log10(size[:, 0] + 0.5 * (size[:, 1] + 1))
+    room = np.log10(_room(classes))
     all_room = np.log10(n + 0.5 * (v + 1))
     ends = classes.get(END, (0, 0))[0]
 
     def score(docs: pa.Table, known: pa.Table) -> pa.Table:
         out = []
-        count, kind = np.zeros(known.num_rows), np.zeros(known.num_rows, np.uint8)
+        count, kind, slot = (np.zeros(known.num_rows, t) for t in (np.float64, np.uint8, np.uint16))
         place = known["place"].to_numpy()
-        count[place], kind[place] = known["c"].to_numpy(), known["class"].to_numpy()
+        count[place], kind[place], slot[place] = (known[c].to_numpy() for c in ("c", "class", "slot"))
         logs = np.log10(count + 0.5)
         for row in range(docs.num_rows):
             codes = np.frombuffer(docs["codes"][row].as_buffer(), np.int32)
@@ -124,7 +143,7 @@ def _with_counts(blocks: DataFrame, words: DataFrame, n: int, v: int, classes: d
                 return total
 
             end = np.log10(ends + 0.5)
-            kinds = kind[codes].tobytes()
+            kinds, slots = kind[codes].tobytes(), slot[codes].tobytes()
             out.append(
                 pa.table(
                     {
@@ -133,8 +152,9 @@ def _with_counts(blocks: DataFrame, words: DataFrame, n: int, v: int, classes: d
                         "n_tokens": pa.array(sizes + 1),
                         "n_known": pa.array((per_doc(count > 0) + (ends > 0)).astype(np.int64)),
                         "base_score": pa.array(per_doc(logs - all_room) + end - all_room),
-                        "inside": pa.array(per_doc(logs - room[kind])),
+                        "inside": pa.array(per_doc(logs - room[kind]) + end - room[END]),
                         "classes": pa.array([kinds[a:b] for a, b in zip(at, at[1:])], pa.binary()),
+                        "slots": pa.array([slots[2 * a : 2 * b] for a, b in zip(at, at[1:])], pa.binary()),
                     }
                 )
             )
@@ -144,77 +164,69 @@ def _with_counts(blocks: DataFrame, words: DataFrame, n: int, v: int, classes: d
     return own.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(score, _SCORED)
 
 
-def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context, class, tokens per text) of all tokens: a context is the classes of the two tokens
-    before, where the beginning of a text counts as ends."""
-    texts = [x.as_buffer() for x in column]
-    sizes = np.array([x.size + 1 for x in texts], np.int64)
-    own = np.full(int(sizes.sum()) + 2, END, np.int64)
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features, class, tokens per text) of all tokens of ``batch``; before a text there are only ends."""
+    sizes = pc.binary_length(batch["classes"]).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     at = starts_of(sizes)
-    joined = np.frombuffer(b"".join(bytes(x) + bytes([END]) for x in texts), np.uint8)
-    own[2:] = joined
-    before, last = own[:-2].copy(), own[1:-1].copy()
-    second = at[:-1][sizes > 1] + 1
-    before[at[:-1]] = last[at[:-1]] = END
-    before[second] = END
-    return before * CLASSES + last, own[2:], sizes
-
-
-def _features(contexts: np.ndarray) -> np.ndarray:
-    """The weight slots of each context: none, the last class, the one before, and both."""
-    before, last = contexts // CLASSES, contexts % CLASSES
-    both = (contexts * 2654435761 >> 7) % (_SLOTS - 1 - 2 * CLASSES) + 1 + 2 * CLASSES
-    return np.stack([np.zeros_like(contexts), 1 + last, 1 + CLASSES + before, both], 1)
-
-
-def _log_softmax(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    total = weights[_features(contexts)].sum(1)
+    kinds = np.frombuffer(b"".join(x + bytes([END]) for x in batch["classes"].to_pylist()), np.uint8)
+    words = np.frombuffer(b"".join(x + b"\0\0" for x in batch["slots"].to_pylist()), np.uint16).astype(np.int64)
+    last, before = np.zeros_like(words), np.zeros_like(words)
+    last[1:], before[2:] = words[:-1], words[:-2]
+    before[at[:-1][sizes > 1] + 1] = before[at[:-1]] = 0
+    one, two, both = _FEATURES
+    mixed = (last * 0x9E3779B1 + before * 0x85EBCA77 >> 9) % both
+    return np.stack([last, one + before % two, one + two + mixed]), kinds, sizes
+
+
+def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Log probabilities of all classes after these features; the last row of weights is that of no feature."""
+    total = weights[features[0]] + weights[-1]
+    for places in features[1:]:
+        total += weights[places]
     total -= total.max(1, keepdims=True)
     return total - np.log(np.exp(total).sum(1, keepdims=True))
 
 
-def _train(scored: DataFrame, steps: int = 25) -> np.ndarray:
-    """Weights that make the classes of all training tokens likely.
-
-    Tokens are first counted per context and class.  In each step every task works out the
-    gradient of its contexts, and the driver adds up these fixed-size arrays.
-    """
+def _train(scored: DataFrame, room: np.ndarray) -> np.ndarray:
+    """Weights that make the classes of all training tokens likely, one row per feature and one for none."""
+    learned = scored.where(~F.col("held_out")).select("classes", "slots")
+    salts, shape = salts_for(learned), (sum(_FEATURES), CLASSES)
+    context = scored.sparkSession.sparkContext
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CLASSES**3, np.int64)
+        seen = np.zeros(shape[0] * CLASSES, np.int64)
         for batch in batches:
-            context, kind, _ = _contexts(batch["classes"])
-            seen += np.bincount(context * CLASSES + kind, minlength=len(seen))
-        some = np.flatnonzero(seen)
-        yield pa.record_batch({"event": pa.array(some), "n": pa.array(seen[some])})
-
-    events = scored.where(~F.col("held_out")).select("classes").mapInArrow(count, "event long, n long")
-    totals = events.groupBy("event").agg(F.sum("n").alias("n"))
-    totals = stored(totals.repartition(4, F.floor(F.col("event") / CLASSES)), "class_contexts")
-
-    weights = np.zeros((_SLOTS, CLASSES))
-    for _ in range(steps):
-        current = weights
-
-        def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found, expected = np.zeros((2, _SLOTS, CLASSES))
+            features, kinds, _ = _tokens(batch)
+            for places in features:
+                seen += np.bincount(places * CLASSES + kinds, minlength=len(seen))
+        yield parts_of(seen, salts)
+
+    found = total(learned.mapInArrow(count, PARTS_SCHEMA), shape, np.int64).astype(np.float64)
+    usual = room / room.sum()
+    weights = np.zeros((shape[0] + 1, CLASSES))
+    weights[-1] = np.log(usual)
+    own = found[: _FEATURES[0]]
+    weights[: _FEATURES[0]] = np.log((own / usual + _PRIOR) / (own.sum(1, keepdims=True) + _PRIOR))
+    for _ in range(_STEPS):
+        current = context.broadcast(weights.astype(np.float32))  # of fixed size
+
+        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            expected = np.zeros(shape, np.float32)
             for batch in batches:
-                event, n = batch["event"].to_numpy(), batch["n"].to_numpy()
-                contexts, row = np.unique(event // CLASSES, return_inverse=True)
-                seen = np.zeros((len(contexts), CLASSES))
-                np.add.at(seen, (row, event % CLASSES), n)
-                likely = np.exp(_log_softmax(current, contexts)) * seen.sum(1, keepdims=True)
-                for slots in _features(contexts).T:
-                    np.add.at(found, slots, seen)
-                    np.add.at(expected, slots, likely)
-            yield pa.record_batch({"found": pa.array([found.tobytes()]), "expected": pa.array([expected.tobytes()])})
-
-        found, expected = np.zeros((2, _SLOTS, CLASSES))
-        for row in totals.mapInArrow(gradient, "found binary, expected binary").toLocalIterator():
-            found += np.frombuffer(row.found).reshape(found.shape)
-            expected += np.frombuffer(row.expected).reshape(found.shape)
-        # the gradient of the likelihood, scaled for each weight, and drawn a little to zero
-        weights = weights + 0.6 * (found - expected - 0.01 * weights) / (np.maximum(found, expected) + 2)
+                features, _, sizes = _tokens(batch)
+                for at in range(0, features.shape[1], 1 << 14):
+                    some = features[:, at : at + (1 << 14)]
+                    likely = np.exp(_log_softmax(current.value, some))
+                    for places in some:
+                        order = np.argsort(places.astype(np.uint16), kind="stable")
+                        ranked = places[order]
+                        first = np.flatnonzero(np.diff(ranked, prepend=-1))
+                        expected[ranked[first]] += np.add.reduceat(likely[order], first, axis=0)
+            yield parts_of(expected, salts)
+
+        expected = total(learned.mapInArrow(expect, PARTS_SCHEMA), shape, np.float32).astype(np.float64)
+        current.destroy()
+        weights[:-1] += 0.5 * (found - expected) / (np.maximum(found, expected) + _PRIOR * usual + 1)
     return weights
 
 
@@ -231,6 +243,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "place",
         F.sum("n").over(by_word).alias("c"),
         word_class(F.col("word")).alias("class"),
+        word_slot(F.col("word")).alias("slot"),
         (F.min("block").over(by_word) == F.col("block")).alias("first"),
     )
     words = stored(words, "word_counts")
@@ -243,19 +256,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
         classes[END] = (ends, 1)
     n, v = (sum(x) for x in zip(*classes.values())) if classes else (0, 0)
     scored = stored(_with_counts(blocks, words.drop("first"), n, v, classes), "word_classes")
-    weights = scored.sparkSession.sparkContext.broadcast(_train(scored))  # of fixed size
+    weights = _train(scored, _room(classes)).astype(np.float32)
+    weights = scored.sparkSession.sparkContext.broadcast(weights)  # of fixed size
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            context, kind, sizes = _contexts(batch["classes"])
-            distinct, row = np.unique(context, return_inverse=True)
-            likely = _log_softmax(weights.value, distinct)[row, kind] / np.log(10)
-            total = np.add.reduceat(likely, starts_of(sizes)[:-1]) + batch["inside"].to_numpy()
+            features, kinds, sizes = _tokens(batch)
+            likely = np.zeros(len(kinds))
+            for at in range(0, len(kinds), 1 << 14):
+                some = slice(at, at + (1 << 14))
+                logs = _log_softmax(weights.value, features[:, some])
+                likely[some] = logs[np.arange(len(logs)), kinds[some]]
+            scores = np.add.reduceat(likely, starts_of(sizes)[:-1]) / np.log(10) + batch["inside"].to_numpy()
             columns = [batch[c] for c in ("doc_id", "held_out", "n_tokens", "n_known")]
-            columns += [pa.array(np.full(len(total), n)), batch["base_score"], pa.array(total)]
+            columns += [pa.array(np.full(len(scores), n)), batch["base_score"], pa.array(scores)]
             names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 

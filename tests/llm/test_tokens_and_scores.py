@@ -81,11 +81,37 @@ def test_scores_have_the_exact_base_and_beat_it(spark):
 
 
 def test_class_probabilities_add_up_to_one():
-    weights = np.random.default_rng(2).normal(size=(language_model._SLOTS, language_model.CLASSES))
-    likely = np.exp(language_model._log_softmax(weights, np.arange(50)))
+    draw = np.random.default_rng(2)
+    weights = draw.normal(size=(sum(language_model._FEATURES) + 1, language_model.CLASSES))
+    likely = np.exp(language_model._log_softmax(weights, draw.integers(0, 4000, (3, 50))))
     assert likely.sum(1) == pytest.approx(np.ones(50))
 
 
+def test_without_context_the_model_is_the_base(spark, monkeypatch):
+    def no_context(scored, room):
+        weights = np.zeros((sum(language_model._FEATURES) + 1, language_model.CLASSES))
+        weights[-1] = np.log(room / room.sum())
+        return weights
+
+    monkeypatch.setattr(language_model, "_train", no_context)
+    rows = [(i, text, i % 3 == 0) for i, text in enumerate(["a bb ccc dddd", "ccc ccc dddd eeeee", "new words", "", None] * 3)]
+    for few in (rows, [(1, "nothing to learn from", True)]):
+        for row in language_model.score_documents(spark.createDataFrame(few, "doc_id long, text string, held_out boolean")).collect():
+            assert row.score == pytest.approx(row.base_score, rel=1e-5, abs=1e-5)
+
+
+def test_the_word_before_matters(spark):
+    draw = random.Random(8)
+    pairs = [("salt", "pepper"), ("bread", "butter"), ("knife", "fork"), ("up", "down")]
+    rows = [(i, " ".join(" ".join(draw.choice(pairs)) for _ in range(200)), i % 5 == 1) for i in range(60)]
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    held = found.where("held_out").collect()
+    # every second word is certain, so half of the uncertainty goes
+    assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
+    empty = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
+    assert language_model.score_documents(empty).count() == 0
+
+
 def test_forward_backward_equals_enumeration():
     from itertools import product
 

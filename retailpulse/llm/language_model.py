@@ -178,13 +178,18 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack([last, one + before % two, one + two + mixed]), kinds, sizes
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes after these features; the last row of weights is that of no feature."""
-    total = weights[features[0]] + weights[-1]
+def _likely(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Probabilities of all classes after these features; the last row of weights is that of no feature.
+
+    Weights are logarithms of ratios of counts, which single precision holds without scaling.
+    """
+    found = weights[features[0]]
     for places in features[1:]:
-        total += weights[places]
-    total -= total.max(1, keepdims=True)
-    return total - np.log(np.exp(total).sum(1, keepdims=True))
+        found += weights[places]
+    found += weights[-1]
+    np.exp(found, out=found)
+    found /= found.sum(1, keepdims=True)
+    return found
 
 
 def _train(scored: DataFrame, room: np.ndarray) -> np.ndarray:
@@ -213,15 +218,22 @@ def _train(scored: DataFrame, room: np.ndarray) -> np.ndarray:
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             expected = np.zeros(shape, np.float32)
             for batch in batches:
-                features, _, sizes = _tokens(batch)
-                for at in range(0, features.shape[1], 1 << 14):
-                    some = features[:, at : at + (1 << 14)]
-                    likely = np.exp(_log_softmax(current.value, some))
-                    for places in some:
+                features, _, _ = _tokens(batch)
+                # equal contexts are worked out once
+                place = (features[0] * _FEATURES[1] + features[1] - _FEATURES[0]) * _FEATURES[2] + features[2] - sum(_FEATURES[:2])
+                _, first, times = np.unique(place, return_index=True, return_counts=True)
+                for at in range(0, len(first), 1 << 13):
+                    some = features[:, first[at : at + (1 << 13)]]
+                    likely = _likely(current.value, some)
+                    likely *= times[at : at + (1 << 13), None].astype(np.float32)
+                    # contexts are in order of their last word
+                    edges = np.flatnonzero(np.diff(some[0], prepend=-1))
+                    expected[some[0][edges]] += np.add.reduceat(likely, edges, axis=0)
+                    for places in some[1:]:
                         order = np.argsort(places.astype(np.uint16), kind="stable")
                         ranked = places[order]
-                        first = np.flatnonzero(np.diff(ranked, prepend=-1))
-                        expected[ranked[first]] += np.add.reduceat(likely[order], first, axis=0)
+                        edges = np.flatnonzero(np.diff(ranked, prepend=-1))
+                        expected[ranked[edges]] += np.add.reduceat(likely[order], edges, axis=0)
             yield parts_of(expected, salts)
 
         expected = total(learned.mapInArrow(expect, PARTS_SCHEMA), shape, np.float32).astype(np.float64)
@@ -268,8 +280,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             likely = np.zeros(len(kinds))
             for at in range(0, len(kinds), 1 << 14):
                 some = slice(at, at + (1 << 14))
-                logs = _log_softmax(weights.value, features[:, some])
-                likely[some] = logs[np.arange(len(logs)), kinds[some]]
+                found = _likely(weights.value, features[:, some])
+                likely[some] = np.log(found[np.arange(len(found)), kinds[some]])
             scores = np.add.reduceat(likely, starts_of(sizes)[:-1]) / np.log(10) + batch["inside"].to_numpy()
             columns = [batch[c] for c in ("doc_id", "held_out", "n_tokens", "n_known")]
             columns += [pa.array(np.full(len(scores), n)), batch["base_score"], pa.array(scores)]

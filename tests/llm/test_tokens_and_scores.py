@@ -83,7 +83,7 @@ def test_scores_have_the_exact_base_and_beat_it(spark):
 def test_class_probabilities_add_up_to_one():
     draw = np.random.default_rng(2)
     weights = draw.normal(size=(sum(language_model._FEATURES) + 1, language_model.CLASSES))
-    likely = np.exp(language_model._log_softmax(weights, draw.integers(0, 4000, (3, 50))))
+    likely = language_model._likely(weights, draw.integers(0, 4000, (3, 50)))
     assert likely.sum(1) == pytest.approx(np.ones(50))
 
 

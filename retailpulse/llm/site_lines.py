@@ -7,8 +7,8 @@ notices and footers go, whatever their wording, and lines that merely occur on m
 Only hashes of lines are counted, one per page and line, summed before they are shuffled.  A host
 has at most its pages' average number of lines over the ratio to drop, so its list stays small.
 
-Edge cases: pages without a readable host form one group; hosts with fewer than ``fewest`` pages
-keep all their lines, since any line would look common there; NULL or empty HTML has no lines;
+Edge cases: pages without a readable host form one group; a line that
+only one page of a host has stays, however few pages there are; NULL or empty HTML has no lines;
 repeated rows count as pages of their own; lines are compared without white space at their ends;
 columns named ``host``, ``text``, ``n_lines`` or ``n_dropped`` are replaced.
 """
@@ -34,12 +34,12 @@ def lines(html: Column) -> Column:
     return F.coalesce(F.filter(parts, lambda x: x != ""), F.array().cast("array<string>"))
 
 
-def without_site_lines(pages: DataFrame, ratio: float = 0.3, fewest: int = 5) -> DataFrame:
+def without_site_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
     """``pages`` with ``host``, ``text`` (the lines kept), ``n_lines`` and ``n_dropped``."""
-    names = [c for c in pages.columns if c not in ("host", "text", "n_lines", "n_dropped", "html", "lines")]
-    columns = [F.col(f"`{c}`") for c in names]
-    rows = stored(pages.select(*columns, host(F.col("url")).alias("host"), lines(F.col("html")).alias("lines")), "page_lines")
-    totals = rows.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= fewest)
+    names = [c for c in pages.columns if c not in ("host", "text", "n_lines", "n_dropped", "html")]
+    page = F.struct(*[F.col(f"`{c}`") for c in names]).alias("page")  # apart from the columns made here
+    rows = stored(pages.select(page, host(F.col("url")).alias("host"), lines(F.col("html")).alias("lines")), "page_lines")
+    totals = rows.groupBy("host").agg(F.count("*").alias("pages"))
     hashes = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
     seen = rows.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     common = seen.where("n > 1").join(totals, "host").where(F.col("n") / F.col("pages") > ratio)
@@ -48,7 +48,7 @@ def without_site_lines(pages: DataFrame, ratio: float = 0.3, fewest: int = 5) ->
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(kept)
     joined = rows.join(common, "host", "left").withColumn("kept", kept)
     return joined.select(
-        *columns,
+        *[F.col(f"page.`{c}`") for c in names],
         "host",
         F.array_join("kept", "\n").alias("text"),
         F.size("lines").alias("n_lines"),

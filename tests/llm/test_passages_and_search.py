@@ -132,10 +132,20 @@ def test_lines_common_on_a_site_are_dropped(spark):
     found = {r.page_id: r for r in without_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[0].text == "Rare\ntext 0" and found[0].n_dropped == 1 and found[0].host == "a.example"
     assert found[5].text == "text 5"
-    assert found[20].text == "Rare\nMenu\ntext 20"  # too few pages to tell
+    assert found[20].text == "text 20"  # the ratio holds on small sites too
     assert (found[30].text, found[31].text, found[31].n_lines) == ("x", "", 0)
 
 
+def test_small_sites_lose_their_boilerplate_and_other_columns_stay(spark):
+    rows = [(i, "http://small.example/", f"<p>Menu</p><p>own {i}</p>", "a", "b", "c") for i in (1, 2)]
+    rows += [(3, "http://single.example/", "<p>Menu</p>", "a", "b", "c"), (4, None, None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, common string, kept string, lines string")
+    found = {r.page_id: r for r in without_site_lines(pages).collect()}
+    assert {i: r.text for i, r in found.items()} == {1: "own 1", 2: "own 2", 3: "Menu", 4: ""}
+    assert (found[1].common, found[1].kept, found[1].lines) == ("a", "b", "c")
+    assert without_site_lines(pages.limit(0)).count() == 0
+
+
 def test_raking_meets_all_margins(spark):
     cells = [("a", "en", "t", 900), ("a", "de", "u", 50), ("b", "en", "u", 300), ("b", "de", "t", 40), (None, "en", "t", 10)]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, n_tokens long")

@@ -20,10 +20,13 @@ from retailpulse.plans import (
     catalog,
     facts,
     feed_reports,
+    journeys,
     logistics,
     lookups,
     order_changes,
+    order_cube,
     order_loads,
+    order_states,
     orders,
     quarantine,
     refresh,
@@ -40,6 +43,8 @@ REPORTS = {
     "cancellation-by-reason": reports.cancellation_by_reason,
     "orders-by-delivery-state": reports.orders_by_delivery_state,
     "order-shipment-reconciliation": reports.order_shipment_reconciliation,
+    "order-kpi-cube": order_cube.order_kpi_cube,
+    "order-journey": journeys.order_journey,
 }
 
 JOBS = {
@@ -55,8 +60,13 @@ JOBS = {
     "order-status-history": order_changes.order_status_history,
     "order-partition-changes": order_changes.order_partition_changes,
     "order-feed-quarantine": quarantine.order_feed_quarantine,
+    "order-table-repair": order_loads.order_table_repair,
+    "order-dashboard-extract": reports.order_dashboard_extract,
+    "partial-day-drift": order_states.partial_day_drift,
+    "kpi-restatements": order_states.kpi_restatements,
     "load-lookups": None,
     "measure-catalog": catalog.measure_catalog,
+    "measure-column-usage": catalog.measure_column_usage,
     "order-feed-profile": feed_reports.order_feed_profile,
     "secured-status-report": reports.secured_status_report,
     "daily-refresh": refresh.daily_refresh,

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.functions.times import validate_day
-from retailpulse.plans.facts import DEFAULT_SINCE
+from retailpulse.plans.facts import DEFAULT_SINCE, recent_orders
 from retailpulse.functions.text import clean_pincode, trim_whitespace
 from retailpulse.plans.lookups import (
     BUYER_ACCESS,
+    BUYER_MASTER,
     CANCELLATION_CODES,
     PINCODE,
     SELLER_ACCESS,
@@ -34,7 +35,7 @@ from retailpulse.sources.feeds import (
     table_path,
 )
 from retailpulse.sources.grid import read_grid_table
-from retailpulse.sources.tables import query_tables
+from retailpulse.sources.tables import VersionedTable, new_run_folder, query_tables
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,3 +309,35 @@ def shipments_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphaned.groupBy("bpp_id").agg(
         F.count(F.lit(1)).alias("orphaned"), F.count(F.when(F.col("no_ref") == 1, 1)).alias("no_retail_id")
     )
+
+
+# What the dashboard table takes from the lookups: the order column, the lookup and its key, and the
+# lookup columns by their names in the dashboard table.
+DASHBOARD_LOOKUPS = (
+    ("seller_np", SELLER_MASTER, "seller_np_name", {"snp_mask": "snp_mask"}),
+    ("buyer_np", BUYER_MASTER, "buyer_np_name", {"bnp_mask": "bnp_mask"}),
+    ("seller_pincode", PINCODE, "pincode", {"seller_state": "statename"}),
+    ("delivery_pincode", PINCODE, "pincode", {"delivery_state": "statename", "delivery_tier": "tier", "delivery_zone": "zones"}),
+    (
+        "cancellation_code",
+        CANCELLATION_CODES,
+        "code",
+        {"reason_for_cancellation": "reason_for_cancellation", "attributed_to": "attributed_to"},
+    ),
+)
+
+
+def order_dashboard_extract(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """The wide order table that dashboards read: recent orders with masked app names, places and
+    cancellation reasons.
+
+    It is kept below ``root`` (default: a new folder), where each run replaces it as a whole.  Order rows
+    are neither added nor lost; what a lookup does not know is NULL.
+    """
+    orders = recent_orders(_orders(spark, data_dir), since)
+    for column, spec, key, taken in DASHBOARD_LOOKUPS:
+        orders = _with_lookup(orders, column, spark, data_dir, spec, key, [F.col(c).alias(name) for name, c in taken.items()])
+    orders = orders.drop("network_transaction_id", "modified_date")
+    folder = f"{root or new_run_folder(spark, 'order_dashboard')}/order_dashboard"
+    table = VersionedTable(spark, folder, orders.schema, partition_by=("date",))
+    return table.read(table.write(orders))

@@ -178,6 +178,19 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack([last, one + before % two, one + two + mixed]), kinds, sizes
 
 
+def _distinct(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts among ``features``, in order of their last word, and how often each occurs.
+
+    A context's features make one number, so that sorting plain numbers is enough.
+    """
+    one, two, both = _FEATURES
+    context = np.sort((features[0] * two + features[1] - one) * both + features[2] - one - two)
+    first = np.flatnonzero(np.diff(context, prepend=-1))
+    times = np.diff(first, append=len(context))
+    context = context[first]
+    return np.stack([context // (two * both), one + context // both % two, one + two + context % both]), times
+
+
 def _likely(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Probabilities of all classes after these features; the last row of weights is that of no feature.
 
@@ -219,11 +232,9 @@ def _train(scored: DataFrame, room: np.ndarray) -> np.ndarray:
             expected = np.zeros(shape, np.float32)
             for batch in batches:
                 features, _, _ = _tokens(batch)
-                # equal contexts are worked out once
-                place = (features[0] * _FEATURES[1] + features[1] - _FEATURES[0]) * _FEATURES[2] + features[2] - sum(_FEATURES[:2])
-                _, first, times = np.unique(place, return_index=True, return_counts=True)
-                for at in range(0, len(first), 1 << 13):
-                    some = features[:, first[at : at + (1 << 13)]]
+                contexts, times = _distinct(features)
+                for at in range(0, len(times), 1 << 13):
+                    some = contexts[:, at : at + (1 << 13)]
                     likely = _likely(current.value, some)
                     likely *= times[at : at + (1 << 13), None].astype(np.float32)
                     # contexts are in order of their last word

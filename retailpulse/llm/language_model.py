@@ -178,21 +178,24 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack([last, one + before % two, one + two + mixed]), kinds, sizes
 
 
-def _distinct(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct contexts among ``features``, in order of their last word, and how often each occurs.
+def _numbers(features: np.ndarray) -> np.ndarray:
+    """One number for each context, ascending with its features."""
+    one, two, both = _FEATURES
+    return (features[0] * two + features[1] - one) * both + features[2] - one - two
 
-    A context's features make one number, so that sorting plain numbers is enough.
-    """
+
+def _distinct(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts among ``features``, in order of their numbers, and how often each occurs."""
     one, two, both = _FEATURES
-    context = np.sort((features[0] * two + features[1] - one) * both + features[2] - one - two)
+    context = np.sort(_numbers(features))
     first = np.flatnonzero(np.diff(context, prepend=-1))
     times = np.diff(first, append=len(context))
     context = context[first]
     return np.stack([context // (two * both), one + context // both % two, one + two + context % both]), times
 
 
-def _likely(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Probabilities of all classes after these features; the last row of weights is that of no feature.
+def _evidence(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """What these features say for each class; the last row of weights is that of no feature.
 
     Weights are logarithms of ratios of counts, which single precision holds without scaling.
     """
@@ -200,11 +203,30 @@ def _likely(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     for places in features[1:]:
         found += weights[places]
     found += weights[-1]
+    return found
+
+
+def _likely(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Probabilities of all classes after these features."""
+    found = _evidence(weights, features)
     np.exp(found, out=found)
     found /= found.sum(1, keepdims=True)
     return found
 
 
+def _log_likely(weights: np.ndarray, features: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Logarithms of the probabilities of the classes ``kinds`` after these features."""
+    contexts, _ = _distinct(features)
+    room = np.zeros(contexts.shape[1])
+    for at in range(0, len(room), 1 << 13):
+        some = slice(at, at + (1 << 13))
+        room[some] = np.log(np.exp(_evidence(weights, contexts[:, some])).sum(1))
+    found = weights[-1][kinds].astype(np.float64)
+    for places in features:
+        found += weights[places, kinds]
+    return found - room[np.searchsorted(_numbers(contexts), _numbers(features))]
+
+
 def _train(scored: DataFrame, room: np.ndarray) -> np.ndarray:
     """Weights that make the classes of all training tokens likely, one row per feature and one for none."""
     learned = scored.where(~F.col("held_out")).select("classes", "slots")
@@ -288,11 +310,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             features, kinds, sizes = _tokens(batch)
-            likely = np.zeros(len(kinds))
-            for at in range(0, len(kinds), 1 << 14):
-                some = slice(at, at + (1 << 14))
-                found = _likely(weights.value, features[:, some])
-                likely[some] = np.log(found[np.arange(len(found)), kinds[some]])
+            likely = _log_likely(weights.value, features, kinds)
             scores = np.add.reduceat(likely, starts_of(sizes)[:-1]) / np.log(10) + batch["inside"].to_numpy()
             columns = [batch[c] for c in ("doc_id", "held_out", "n_tokens", "n_known")]
             columns += [pa.array(np.full(len(scores), n)), batch["base_score"], pa.array(scores)]

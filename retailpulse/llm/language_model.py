@@ -44,6 +44,8 @@ _STEPS = 3
 _FEATURES = (1 << 12, 1 << 11, 1 << 11)
 #: as many tokens as it takes for a feature to weigh as much as none
 _PRIOR = 200.0
+#: tokens scored together, few enough for the processor's cache
+_TOGETHER = 1 << 11
 
 _BLOCKS = (
     "block long, doc_ids array<bigint>, held array<boolean>, counts array<bigint>, codes binary,"
@@ -216,15 +218,13 @@ def _likely(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def _log_likely(weights: np.ndarray, features: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Logarithms of the probabilities of the classes ``kinds`` after these features."""
-    contexts, _ = _distinct(features)
-    room = np.zeros(contexts.shape[1])
-    for at in range(0, len(room), 1 << 13):
-        some = slice(at, at + (1 << 13))
-        room[some] = np.log(np.exp(_evidence(weights, contexts[:, some])).sum(1))
-    found = weights[-1][kinds].astype(np.float64)
-    for places in features:
-        found += weights[places, kinds]
-    return found - room[np.searchsorted(_numbers(contexts), _numbers(features))]
+    likely = np.zeros(len(kinds))
+    for at in range(0, len(kinds), _TOGETHER):
+        some = slice(at, at + _TOGETHER)
+        found = _evidence(weights, features[:, some])
+        likely[some] = found[np.arange(len(found)), kinds[some]]
+        likely[some] -= np.log(np.exp(found, out=found).sum(1))
+    return likely
 
 
 def _train(scored: DataFrame, room: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailpulse.llm.components import components
@@ -118,10 +118,10 @@ def _prefix(size):
 def _bitmaps(counts: np.ndarray, grams: np.ndarray) -> list[bytes]:
     """Per set, one bit for each part of the hash range: whether it has an odd number of n-grams there.
 
-    There are at least four parts per n-gram, and a power of two of them, so that folding the longer
-    of two bitmaps makes it comparable with the shorter.
+    There is at least one part per n-gram, which tells sets apart that share up to two thirds, and a power
+    of two of them, so that folding the longer of two bitmaps makes it comparable with the shorter.
     """
-    sizes = 64 << np.ceil(np.log2(np.maximum(counts / 16, 1))).astype(np.int64)
+    sizes = 64 << np.ceil(np.log2(np.maximum(counts / 64, 1))).astype(np.int64)
     at = starts_of(sizes)
     owner = np.repeat(np.arange(len(counts)), counts)
     place = at[owner] + (grams & (sizes[owner] - 1).astype(np.uint64)).astype(np.int64)
@@ -263,6 +263,22 @@ def _every(blocks: str):
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """The texts that share a prefix n-gram with their ``lead``, the smallest id that has it: ``lead``, ``id``,
+    ``size`` and whether they are ``close`` enough to it for the positional filter.
+
+    Prefixes are most of what the join moves, and most of their n-grams occur in one text only.  They are
+    dealt out once, and only what is shared goes on from there.
+    """
+    entries = sets.select("id", "size", F.posexplode("prefix").alias("place", "gram"))
+    so_far = Window.partitionBy("gram").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = entries.withColumn("lead", F.first(F.struct("id", "size", "place")).over(so_far)).where("id != lead.id")
+    # what the shared n-gram's places leave room for: those before it, itself, and those after it
+    most = F.least("place", "lead.place") + F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place"))
+    enough = (100 + PERCENT) * most >= PERCENT * (F.col("size") + F.col("lead.size"))
+    return met.groupBy(F.col("lead.id").alias("lead"), "id").agg(F.first("size").alias("size"), F.min(enough).alias("close"))
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` (distinct n-grams) and
     ``component_id``, the smallest id among the texts linked to it, directly or through others."""
@@ -273,21 +289,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     owners = usable.select("doc_id", *same).join(usable.groupBy(*same).agg(F.min("doc_id").alias("id")), same)
     owners = stored(owners.select("doc_id", "n_shingles", "id").distinct(), "owners")
-    copies = owners.where("doc_id != id").select("doc_id", "n_shingles")
-    sets = usable.join(copies, ["doc_id", "n_shingles"], "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "size"})
+    sets = usable.withColumnsRenamed({"doc_id": "id", "n_shingles": "size"})
 
-    entries = sets.select("id", "size", F.posexplode("prefix").alias("place", "gram"))
-    shared = entries.groupBy("gram").agg(F.min("id").alias("lead_id"), F.count("*").alias("n")).where("n > 1")
-    # shared n-grams grow with the input, so they are not worth a broadcast at any size
-    met = stored(entries.join(shared.select("gram", "lead_id").hint("merge"), "gram"), "shared_grams")
-    leads = met.where("id = lead_id").select("gram", F.struct("id", "size", "place").alias("lead"))
-    met = met.join(leads, "gram")
-    # what the shared n-gram's places leave room for: those before it, itself, and those after it
-    most = F.least("place", "lead.place") + F.least(F.col("size") - F.col("place"), F.col("lead.size") - F.col("lead.place"))
-    enough = (100 + PERCENT) * most >= PERCENT * (F.col("size") + F.col("lead.size"))
-    members = met.groupBy(F.col("lead.id").alias("lead"), "id").agg(F.first("size").alias("size"), F.min(enough).alias("close"))
-    members = stored(members, "members")
-    wanted = members.select("id").distinct()
+    # a lead has the smallest id of its copies, so copies are left out here, where rows are few and narrow
+    copies = owners.where("doc_id != id").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    members = stored(_members(sets).join(copies, ["id", "size"], "left_anti"), "members")
+    wanted = members.select("id").union(members.select("lead")).distinct()
     bitmaps = stored(sets.select("id", "size", "bits").join(wanted, "id", "left_semi"), "bitmaps")
 
     def links(rows: DataFrame) -> DataFrame:
@@ -297,7 +304,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
     first = links(_with_leads(members))
     classes = components(first)
-    placed = members.join(classes, "id", "left").select("lead", "id", "size", F.coalesce("component", "id").alias("class"))
+    placed = members.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
+    lead_classes = classes.select(F.col("id").alias("lead"), F.col("component").alias("lead_class"))
+    placed = placed.join(lead_classes, "lead", "left").withColumn("lead_class", F.coalesce("lead_class", "lead"))
     more = links(_remaining(placed))
     if not more.isEmpty():
         classes = components(first.union(more))
@@ -308,7 +317,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 
 def _with_leads(members: DataFrame) -> DataFrame:
     """The comparisons of each group's lead with those members that are ``close`` enough to it."""
-    others = members.where("close AND id != lead")
+    others = members.where("close")
     blocks = others.groupBy("lead").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
     blocks = blocks.select("lead", _blocks("n", "grams").alias("blocks"))
     left = blocks.select("lead", F.lit(0).alias("i"), _every("blocks").alias("j"), F.lit(0).alias("side"), F.col("lead").alias("id"))
@@ -317,13 +326,12 @@ def _with_leads(members: DataFrame) -> DataFrame:
 
 
 def _remaining(placed: DataFrame) -> DataFrame:
-    """The comparisons left within groups (``lead``, ``id``, ``size``, ``class``) that hold several classes.
+    """The comparisons left within groups (``lead``, ``id``, ``size``, ``class``, ``lead_class``) that hold several classes.
 
     The lead has met every member, so those outside its class (the rest) are compared with all
     members but the lead: few with many, where a few strays share n-grams with many copies.
     """
-    lead_class = placed.where("id = lead").select("lead", F.col("class").alias("lead_class"))
-    others = placed.where("id != lead").join(lead_class, "lead").withColumn("rest", F.col("class") != F.col("lead_class"))
+    others = placed.withColumn("rest", F.col("class") != F.col("lead_class"))
     groups = others.groupBy("lead").agg(
         F.count("*").alias("n"),
         F.sum("size").alias("grams"),

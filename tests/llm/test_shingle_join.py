@@ -7,7 +7,7 @@ import random
 import pytest
 
 from retailpulse.llm import shingle_join
-from retailpulse.llm.shingle_join import similar_texts
+from retailpulse.llm.shingle_join import _members, similar_texts
 
 
 def grams(text: str | None) -> frozenset[tuple[str, ...]]:
@@ -83,3 +83,11 @@ def test_missing_ids_repeated_rows_other_columns_and_empty_tables(spark):
     found = sorted(similar_texts(docs).collect(), key=str)
     assert [tuple(r) for r in found] == [(7, 2, 7), (7, 2, 7), (None, 2, None)]
     assert similar_texts(docs.limit(0)).count() == 0
+
+
+def test_prefixes_are_dealt_out_once(spark):
+    rows = [(1, 10, [7, 8]), (2, 10, [8, 9]), (3, 30, [5, 8]), (4, 10, [6])]
+    met = _members(spark.createDataFrame(rows, "id long, size long, prefix array<bigint>"))
+    assert sorted(map(tuple, met.collect())) == [(1, 2, 10, True), (1, 3, 30, False)]
+    plan = met._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("hashpartitioning(gram") == 1 and "Join" not in plan

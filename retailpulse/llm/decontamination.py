@@ -107,6 +107,29 @@ def _coded(docs: DataFrame, items: Items) -> DataFrame:
     return docs.mapInArrow(code, "doc_id long, codes binary")
 
 
+def sums_of_runs(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of ``matrix[rows]`` over each of the runs into which ``counts`` cuts ``rows``.
+
+    Runs are cut into pieces of at most one step, and a block of pieces adds up one row each at a time,
+    so that all it works on stays in the processor's cache.  Longer runs then add up their pieces.
+    """
+    pieces = -(-counts // _STEP)
+    place = np.arange(len(rows)) - np.repeat(starts_of(counts)[:-1] - _STEP * starts_of(pieces)[:-1], counts)
+    slots = np.full(_STEP * int(pieces.sum()), len(matrix), np.int64)
+    slots[place] = rows
+    slots = np.ascontiguousarray(slots.reshape(-1, _STEP).T)
+    matrix = np.concatenate([matrix, np.zeros((1, matrix.shape[1]), matrix.dtype)])
+    sums = np.zeros((slots.shape[1], matrix.shape[1]), matrix.dtype)
+    for first in range(0, len(sums), 512):
+        for some in slots[:, first : first + 512]:
+            sums[first : first + 512] += matrix.take(some, axis=0)
+    if len(pieces) and pieces.max() > 1:
+        return sums_of_runs(sums, np.arange(len(sums)), pieces)
+    out = np.zeros((len(counts), matrix.shape[1]), matrix.dtype)
+    out[pieces > 0] = sums
+    return out
+
+
 class Passages:
     """The passages of some coded documents.  Each document has one step more than its words fill,
     so that a passage (two steps in a row) never reaches into the next document."""
@@ -123,23 +146,14 @@ class Passages:
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of the passages' word counts and a matrix with a row per word."""
-        steps = np.zeros((int(self.first[-1]) + 1, matrix.shape[1]), np.float32)
-        if len(self.codes):
-            heads = np.flatnonzero(np.concatenate([[True], np.diff(self.step) > 0]))
-            steps[self.step[heads]] = np.add.reduceat(matrix[self.codes], heads)
+        steps = sums_of_runs(matrix, self.codes, np.bincount(self.step, minlength=int(self.first[-1]) + 1))
         return steps[:-1] + steps[1:]
 
     def back(self, values: np.ndarray, words: int) -> np.ndarray:
         """The product of the transposed word counts and ``values``, which has a row per passage."""
-        out = np.zeros((words, values.shape[1]))
-        if len(self.codes):
-            both = values.copy()
-            both[1:] += values[:-1]
-            order = np.argsort(self.codes, kind="stable")
-            codes = self.codes[order]
-            heads = np.flatnonzero(np.concatenate([[True], np.diff(codes) > 0]))
-            out[codes[heads]] = np.add.reduceat(both[self.step[order]], heads)
-        return out
+        both = values.copy()
+        both[1:] += values[:-1]
+        return sums_of_runs(both, self.step[np.argsort(self.codes, kind="stable")], np.bincount(self.codes, minlength=words))
 
 
 def latent_space(coded: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +205,7 @@ class Bound:
         rare = [(code, i) for i, own in enumerate(items.codes) for code in sorted(own, key=lambda c: (-seen[c], c))[common[i] :]]
         held = sorted(Counter(rare).items())
         self.item = np.array([i for (_, i), _ in held], np.int64)
-        self.times = np.array([n for _, n in held], np.int64)
+        self.times = np.array([n for _, n in held], np.int32)
         self.starts = starts_of(np.bincount([code for (code, _), _ in held], minlength=len(items.vocabulary)))
 
     def near(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -202,13 +216,19 @@ class Bound:
         uses = self.starts[code + 1] - self.starts[code]
         entry = np.arange(int(uses.sum())) + np.repeat(self.starts[code] - starts_of(uses)[:-1], uses)
         place = self.item[entry] * steps + np.repeat(step, uses)
-        held = np.bincount(place, self.times[entry], items * steps).reshape(items, steps)
-        end, at = np.repeat(passages.first[1:], np.diff(passages.first)), np.arange(steps)
+        held = np.zeros(items * steps, np.int32)
+        np.add.at(held, place, self.times[entry])
+        end = np.repeat(passages.first[1:], np.diff(passages.first))
         found = []
-        for i in np.flatnonzero(held.any(1)).tolist():
-            total = starts_of(held[i].astype(np.int64))
-            ahead = total[np.minimum(at + self.steps[i], end)] - total[at]
-            found.append((i, np.flatnonzero((ahead >= self.least[i]) & (at < end - 1))))
+        for i, own in enumerate(held.reshape(items, steps)):
+            wide, least = int(self.steps[i]), self.least[i]
+            total = np.zeros(steps + 1 + wide, np.int32)
+            np.cumsum(own, out=total[1 : steps + 1])
+            total[steps + 1 :] = total[steps]
+            # stretches that run on into the next document hold no less, so few are left to be cut at its start
+            at = np.flatnonzero(total[wide : wide + steps] - total[:steps] >= least)
+            ahead = total[np.minimum(at + wide, end[at])] - total[at]
+            found.append((i, at[(ahead >= least) & (at < end[at] - 1)]))
         which = np.repeat([i for i, _ in found], [len(x) for _, x in found]).astype(np.int64)
         return which, np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
 

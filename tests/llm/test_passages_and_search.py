@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.llm.archives import arc_records, convert, read_warc, with_revisits, write_warc
-from retailpulse.llm.decontamination import _covered, leaked_passages
+from retailpulse.llm.decontamination import _covered, leaked_passages, sums_of_runs
 from retailpulse.llm.mixing import MARGINS, mixed, rake
 from retailpulse.llm.repeated_passages import remove_repeats
 from retailpulse.llm.site_lines import without_site_lines
@@ -102,6 +103,27 @@ def test_covered_words_equal_a_count_in_each_stretch():
     assert _covered(codes, start, stop, []).tolist() == [0] * 60
 
 
+def test_sums_of_runs_are_right_and_fast():
+    random = np.random.default_rng(4)
+    matrix = random.standard_normal((500, 72)).astype(np.float32)
+    for counts in ([0, 1, 16, 0, 17, 300, 5000, 2, 0], [0, 0], []):
+        rows = random.integers(0, 500, sum(counts))
+        expected = np.zeros((len(counts), 72))
+        np.add.at(expected, np.repeat(np.arange(len(counts)), np.array(counts, np.int64)), matrix[rows])
+        assert np.allclose(sums_of_runs(matrix, rows, np.array(counts, np.int64)), expected, atol=0.01)
+
+    rows, counts = random.integers(0, 500, 200_000), np.full(25_000, 8)
+    took = []
+    for work in (lambda: sums_of_runs(matrix, rows, counts), lambda: np.add.reduceat(matrix[rows], np.arange(0, 200_000, 8))):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        took.append(min(times))
+    assert took[0] < took[1] / 2
+
+
 def test_top_k_equals_brute_force(spark):
     draw = random.Random(6)
     vectors = {i: [draw.uniform(-1, 1) for _ in range(8)] for i in range(60)}
